@@ -14,14 +14,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _asc_nulls_last(c) -> Column:
-    return (F.col(c) if isinstance(c, str) else c).asc_nulls_last()
+def _sort_key(c) -> Column:
+    """A column name sorts ascending with NULLs last; a Column is taken as a
+    complete sort expression (for example ``F.col("batch").desc()``)."""
+    return F.col(c).asc_nulls_last() if isinstance(c, str) else c
 
 
 def first_by_order(df: DataFrame, keys: Sequence[str], order: Sequence) -> DataFrame:
-    """One row per key (NULL is one more key value), the first by ``order``
-    ascending with NULLs last. Columns given as strings or Columns."""
-    w = Window.partitionBy(*keys).orderBy(*[_asc_nulls_last(c) for c in order])
+    """One row per key (NULL is one more key value), the first by ``order``:
+    column names sort ascending with NULLs last, Columns are sort expressions."""
+    w = Window.partitionBy(*keys).orderBy(*[_sort_key(c) for c in order])
     return (df.withColumn("_keep_rank", F.row_number().over(w))
               .where(F.col("_keep_rank") == 1)
               .drop("_keep_rank"))
