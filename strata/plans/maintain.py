@@ -257,7 +257,7 @@ MERGE_ALBUM_DIM_SQL = Q.merged_dim(Q.silver_albums("true"), "album_uri")
 MERGE_ARTIST_DIM_SQL = Q.merged_dim(Q.silver_artists("true"), "artist_uri")
 
 
-def _apply_fixes_sql(base: str, fixes_where: str) -> str:
+def apply_fixes_sql(base: str, fixes_where: str) -> str:
     """Playlists of ``base`` with the due corrections applied (latest non-NULL wins)."""
     return f"""
 SELECT b.playlist_id,
@@ -274,7 +274,7 @@ ON f.playlist_id = b.playlist_id
 """
 
 
-PATCH_PLAYLISTS_SQL = _apply_fixes_sql(Q.silver_playlists("batch = 1"), "true")
+PATCH_PLAYLISTS_SQL = apply_fixes_sql(Q.silver_playlists("batch = 1"), "true")
 
 
 def _upsert_sql(old: str, new: str, keys: list[str], cols: list[str]) -> str:
