@@ -33,11 +33,9 @@ def playlists_per_batch(playlist_feed: DataFrame) -> DataFrame:
 
 
 def entries_per_batch(entry_feed: DataFrame, wide: bool = False) -> DataFrame:
-    """Silver entry rows of every delivery, one per (batch, playlist_id, position).
-    The feed is hash-partitioned by (pid, pos) once, which satisfies both the
-    per-delivery de-duplication and a following fold on the same key."""
-    return silver.build_playlist_tracks(entry_feed.repartition("pid", "pos"), wide=wide,
-                                        per_batch=True)
+    """Silver entry rows of every delivery, one per (batch, playlist_id, position),
+    partitioned by playlist so that a following fold needs no other shuffle."""
+    return silver.build_playlist_tracks(entry_feed, wide=wide, per_batch=True)
 
 
 def fold_playlists(per_batch: DataFrame) -> DataFrame:
