@@ -25,10 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import merge
+from strata.operators.compare import compare_multisets
 from strata.plans import gold, maintain, silver
 from strata.plans import sqltext as Q
 from strata.sources import feeds
-from strata.sources.lake import Lake, _FS, new_work_path
+from strata.sources.lake import Lake, child_dirs, is_complete, new_work_path
 
 SILVER_TABLES = ["song_info", "album_info", "artist_info", "playlist_info", "playlist_tracks"]
 DIM_KEYS = {"song_info": "track_uri", "album_info": "album_uri", "artist_info": "artist_uri"}
@@ -163,10 +164,9 @@ def _steps_dir(lake: Lake) -> str:
 
 def completed_steps(lake: Lake) -> dict[int, dict]:
     """Manifests of completed steps: step number -> table snapshot numbers."""
-    fs = _FS(lake.spark, _steps_dir(lake))
     out = {}
-    for name in fs.list_dirs():
-        if name.startswith("step=") and fs.exists(fs.child(f"{name}/_SUCCESS")):
+    for name in child_dirs(lake.spark, _steps_dir(lake)):
+        if name.startswith("step=") and is_complete(lake.spark, f"{_steps_dir(lake)}/{name}"):
             n = int(name.split("=", 1)[1])
             rows = lake.spark.read.text(f"{_steps_dir(lake)}/{name}").collect()
             out[n] = json.loads(rows[0][0])
@@ -238,6 +238,31 @@ def versioned_lake_build(spark: SparkSession, base_dir: str, root: str | None =
     return lake.read("gold", "playlist_info")
 
 
+def replay_latest_delivery(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Build the versioned lake, apply its newest delivery a second time and
+    report per silver table the rows before and after and how many rows
+    differ: the merges are idempotent, so nothing may change."""
+    lake = Lake(spark, root or new_work_path(spark, "replay"))
+    batches = feeds.delivery_numbers(spark, base_dir)
+    pf, ef = feeds.playlist_feed(spark, base_dir), feeds.entry_feed(spark, base_dir)
+    build_versioned(lake, pf, ef, feeds.playlist_fixes(spark, base_dir), default_steps(batches))
+    before = {t: lake.latest("silver", t) for t in SILVER_TABLES}
+    current = {t: lake.read("silver", t, n) for t, n in before.items()}
+    last = batches[-1]
+    replayed = merged_silver(current, feeds.delivery(pf, last), feeds.delivery(ef, last), None, wide=True)
+    parts = []
+    for t in SILVER_TABLES:
+        after = lake.publish("silver", t, replayed[t]) if t in replayed else before[t]
+        cmp = compare_multisets(lake.read("silver", t, before[t]), lake.read("silver", t, after))
+        parts.append(cmp.select(F.lit(t).alias("table_name"),
+                                F.col("source_rows").alias("rows_before"),
+                                F.col("copy_rows").alias("rows_after"), "differing"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def rewrite_snapshot(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Publish silver playlist_info of delivery 1, then rewrite it with the
     corrections entered after delivery 1 as the next snapshot; return the
@@ -262,4 +287,17 @@ INCREMENTAL_UPDATE_SQL = lake_state_summary_sql(2, count_repeats=False)
 
 VERSIONED_LAKE_BUILD_SQL = lake_state_summary_sql(3, count_repeats=True)
 
+REPLAY_LATEST_DELIVERY_SQL = f"""
+WITH p AS ({maintain.state_with_fixes_sql(3, 3)}),
+e AS ({Q.folded_entries('true')}),
+s AS ({Q.merged_dim(Q.silver_songs('true'), 'track_uri')}),
+a AS ({Q.merged_dim(Q.silver_albums('true'), 'album_uri')}),
+r AS ({Q.merged_dim(Q.silver_artists('true'), 'artist_uri')})
+SELECT 'song_info' AS table_name, COUNT(*) AS rows_before, COUNT(*) AS rows_after, 0 AS differing FROM s
+UNION ALL SELECT 'album_info', COUNT(*), COUNT(*), 0 FROM a
+UNION ALL SELECT 'artist_info', COUNT(*), COUNT(*), 0 FROM r
+UNION ALL SELECT 'playlist_info', COUNT(*), COUNT(*), 0 FROM p
+UNION ALL SELECT 'playlist_tracks', COUNT(*), COUNT(*), 0 FROM e
+"""
+
 REWRITE_SNAPSHOT_SQL = maintain.apply_fixes_sql(Q.silver_playlists("batch = 1"), "after_batch = 1")

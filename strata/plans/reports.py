@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata import schemas as S
+from strata.operators.compare import compare_multisets
 from strata.plans import builds, gold
 from strata.sources.lake import Lake, new_work_path
 
@@ -118,20 +119,6 @@ def inspect_lake(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
 
 # --- format conversion ------------------------------------------------------------------
 
-def compare_multisets(a: DataFrame, b: DataFrame) -> DataFrame:
-    """One row: rows of ``a``, rows of ``b``, and how many rows the two
-    multisets differ by. Both sides are tagged and grouped by every column
-    (NULLs equal) in a single aggregation, with counts combined map-side."""
-    cols = a.columns
-    tagged = (a.select(*cols, F.lit(1).alias("_a"), F.lit(0).alias("_b"))
-               .unionByName(b.select(*cols, F.lit(0).alias("_a"), F.lit(1).alias("_b"))))
-    per_row = tagged.groupBy(*cols).agg(F.sum("_a").alias("na"), F.sum("_b").alias("nb"))
-    return per_row.agg(F.coalesce(F.sum("na"), F.lit(0)).cast("long").alias("source_rows"),
-                       F.coalesce(F.sum("nb"), F.lit(0)).cast("long").alias("copy_rows"),
-                       F.coalesce(F.sum(F.abs(F.col("na") - F.col("nb"))), F.lit(0))
-                       .cast("long").alias("differing"))
-
-
 def convert_tables(spark: SparkSession, lake: Lake, target_root: str, fmt: str = "json",
                    tables: tuple[str, ...] = tuple(S.SILVER_SCHEMAS)) -> DataFrame:
     """Copy silver tables into another format at a new root and verify each

@@ -68,26 +68,49 @@ def build_playlist_tracks(entries: DataFrame, wide: bool = False,
     return conform_entries(reduce_entries(entries, per_batch), wide=wide, keep_batch=per_batch)
 
 
-def build_song_info(entries: DataFrame, per_batch: bool = False) -> DataFrame:
+DEDUPE_MODES = ("key", "rows", "none")
+
+
+def _grain(cand: DataFrame, dedupe: str) -> DataFrame | None:
+    """The ``rows`` grain keeps distinct rows, ``none`` every entry's row;
+    ``key`` (returned as None here) is one row per key."""
+    if dedupe not in DEDUPE_MODES:
+        raise ValueError(f"dedupe must be one of {DEDUPE_MODES}")
+    if dedupe == "none":
+        return cand
+    if dedupe == "rows":
+        return cand.distinct()
+    return None
+
+
+def build_song_info(entries: DataFrame, per_batch: bool = False, dedupe: str = "key") -> DataFrame:
     """Song dimension: one row per track_uri (per batch too with ``per_batch``);
-    the smallest (title, length, album, artist) wins."""
+    the smallest (title, length, album, artist) wins. ``dedupe='rows'`` or
+    ``'none'`` keep repeated rows, the grain of a first load that copied
+    every entry's song fields."""
     keys = ["batch", "track_uri"] if per_batch else ["track_uri"]
     cand = entries.where(F.col("track_uri").isNotNull()).select(
         "batch", "track_uri", F.col("track_name").alias("song_name"),
         duration_from_text("duration_ms").alias("duration"), "album_uri", "artist_uri")
-    out = first_by_order(cand, keys, ["song_name", "duration", "album_uri", "artist_uri"])
-    return out.select(*(["batch"] if per_batch else []),
-                      "track_uri", "song_name", "duration", "album_uri", "artist_uri")
+    cols = [*(["batch"] if per_batch else []),
+            "track_uri", "song_name", "duration", "album_uri", "artist_uri"]
+    out = _grain(cand.select(*cols), dedupe)
+    if out is None:
+        out = first_by_order(cand, keys, ["song_name", "duration", "album_uri", "artist_uri"])
+    return out.select(*cols)
 
 
-def build_album_info(entries: DataFrame, per_batch: bool = False) -> DataFrame:
-    """Album dimension: one row per album_uri with a representative track and artist."""
+def build_album_info(entries: DataFrame, per_batch: bool = False, dedupe: str = "key") -> DataFrame:
+    """Album dimension: one row per album_uri with a representative track and
+    artist; ``dedupe='rows'`` gives the album-to-track bridge grain."""
     keys = ["batch", "album_uri"] if per_batch else ["album_uri"]
     cand = entries.where(F.col("album_uri").isNotNull()).select(
         "batch", "album_uri", "album_name", "track_uri", "artist_uri")
-    out = first_by_order(cand, keys, ["album_name", "track_uri", "artist_uri"])
-    return out.select(*(["batch"] if per_batch else []),
-                      "album_uri", "album_name", "track_uri", "artist_uri")
+    cols = [*(["batch"] if per_batch else []), "album_uri", "album_name", "track_uri", "artist_uri"]
+    out = _grain(cand.select(*cols), dedupe)
+    if out is None:
+        out = first_by_order(cand, keys, ["album_name", "track_uri", "artist_uri"])
+    return out.select(*cols)
 
 
 def build_album_track_bridge(entries: DataFrame) -> DataFrame:
@@ -96,13 +119,16 @@ def build_album_track_bridge(entries: DataFrame) -> DataFrame:
     return entries.select("album_name", "album_uri", "track_uri", "artist_uri").distinct()
 
 
-def build_artist_info(entries: DataFrame, per_batch: bool = False) -> DataFrame:
+def build_artist_info(entries: DataFrame, per_batch: bool = False, dedupe: str = "key") -> DataFrame:
     """Artist dimension: one row per artist_uri with its smallest delivered
     name. ``min`` is combined map-side, so a hot artist costs one row per
-    partition in the shuffle."""
+    partition in the shuffle. ``dedupe='rows'``/``'none'`` keep spellings."""
     keys = ["batch", "artist_uri"] if per_batch else ["artist_uri"]
-    return (entries.where(F.col("artist_uri").isNotNull())
-                   .groupBy(*keys).agg(F.min("artist_name").alias("artist_name")))
+    cand = entries.where(F.col("artist_uri").isNotNull())
+    out = _grain(cand.select(*(["batch"] if per_batch else []), "artist_name", "artist_uri"), dedupe)
+    if out is not None:
+        return out.select(*(["batch"] if per_batch else []), "artist_uri", "artist_name")
+    return cand.groupBy(*keys).agg(F.min("artist_name").alias("artist_name"))
 
 
 def build_silver(playlists: DataFrame, entries: DataFrame) -> dict[str, DataFrame]:

@@ -63,6 +63,17 @@ class _FS:
         return [s.getPath().getName() for s in self.fs.listStatus(self.path) if s.isDirectory()]
 
 
+def child_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (none when it does not exist)."""
+    return _FS(spark, path).list_dirs()
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` committed (its ``_SUCCESS`` exists)."""
+    fs = _FS(spark, path)
+    return fs.exists(fs.child("_SUCCESS"))
+
+
 def snapshot_numbers(spark: SparkSession, table_dir: str) -> list[tuple[int, bool]]:
     """All snapshot numbers of a table with whether each is complete."""
     fs = _FS(spark, table_dir)

@@ -47,6 +47,19 @@ def test_listing_has_one_row_per_entry_and_unreduced_grain(spark):
     assert gold.unreduced_listing_counts(e).collect()[0].listing_rows == 10
 
 
+def test_first_load_grains_repeat_rows(spark):
+    e = entries(spark, [(1, 1, 0, "A", "X", "R", "100"), (1, 1, 1, "A", "X", "R", "100"),
+                        (1, 1, 2, "B", "X", "R", "50")])
+    wide = e.select(F.col("pid").alias("playlist_id"), F.col("pos").alias("position"),
+                    "track_uri", "album_uri", "artist_uri", "artist_name", "album_name")
+    facts = wide.drop("artist_name", "album_name")
+    songs = silver.build_song_info(e, dedupe="none")
+    first_load = gold.build_gold_playlist_tracks(facts, songs, silver.build_album_info(e, dedupe="rows"),
+                                                 silver.build_artist_info(e, dedupe="rows"))
+    assert first_load.count() == 10
+    assert gold.build_gold_playlist_tracks_wide(wide, songs).count() == 5
+
+
 def test_empty_playlist_and_orphan_entry(spark):
     e = entries(spark, [(1, 1, 0, "A", "X", "R", "100"), (1, 9, 0, "B", "Y", "Q", "50")])
     p = playlists(spark, [(1, 1, "one", None, "true"), (1, 2, "empty", None, "false")])
