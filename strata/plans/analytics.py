@@ -277,13 +277,13 @@ def _current_listing_sql() -> str:
 
 GOLD_CURRENT_TRACKS_SQL = _current_listing_sql()
 
-_TRACK_PLAYLISTS = (f"SELECT track_uri, COUNT(DISTINCT playlist_id) AS playlists FROM ({_FOLDED}) "
+TRACK_PLAYLIST_COUNTS_SQL = (f"SELECT track_uri, COUNT(DISTINCT playlist_id) AS playlists FROM ({_FOLDED}) "
                     "WHERE track_uri IS NOT NULL AND playlist_id IS NOT NULL GROUP BY track_uri")
 
 TOP_TRACKS_BY_PLAYLISTS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY playlists DESC, track_uri ASC) AS INTEGER) AS rank,
        track_uri, playlists
-FROM ({_TRACK_PLAYLISTS}) ORDER BY playlists DESC, track_uri ASC LIMIT 100
+FROM ({TRACK_PLAYLIST_COUNTS_SQL}) ORDER BY playlists DESC, track_uri ASC LIMIT 100
 """
 
 TOP_ARTISTS_BY_ENTRIES_SQL = f"""

@@ -63,7 +63,7 @@ def test_artist_sketch_estimates_within_bounds(spark, base):
 
 
 def test_popularity_quantiles_rank_within_one_percent(spark, base):
-    values = sorted(r[1] for r in rows_of_sql(base, analytics._TRACK_PLAYLISTS))
+    values = sorted(r[1] for r in rows_of_sql(base, analytics.TRACK_PLAYLIST_COUNTS_SQL))
     n = len(values)
     got = {r.q: r.value for r in similarity.approx_popularity_quantiles(spark, base).collect()}
     assert sorted(got) == similarity.QUANTILES
@@ -117,3 +117,27 @@ def test_name_themes_equal_python_normalisation(spark, base):
             want[t] += 1
     got = {r.theme: r.playlists for r in analytics.playlist_name_themes(spark, base).collect()}
     assert got == dict(want)
+
+
+def test_song_vectors_cover_every_song_and_reflect_cooccurrence(spark, base):
+    from strata.plans import embeddings
+    songs = {r[0] for r in rows_of_sql(base, f"SELECT DISTINCT track_uri FROM ({FOLDED}) "
+                                             "WHERE track_uri IS NOT NULL AND playlist_id IS NOT NULL")}
+    out = embeddings.song_embedding_clusters(spark, base, rank=8, k=4).collect()
+    assert {r.track_uri for r in out} == songs and len(out) == len(songs)
+    assert all(len(r.embedding) == 8 and 0 <= r.cluster < 4 for r in out)
+    vec = {r.track_uri: np.array(r.embedding) for r in out}
+    together = rows_of_sql(base, f"""
+        WITH s AS (SELECT DISTINCT playlist_id, track_uri FROM ({FOLDED})
+                   WHERE playlist_id IS NOT NULL AND track_uri IS NOT NULL)
+        SELECT a.track_uri, b.track_uri FROM s a JOIN s b
+          ON a.playlist_id = b.playlist_id AND a.track_uri < b.track_uri
+        GROUP BY 1, 2 ORDER BY COUNT(*) DESC, 1, 2 LIMIT 200""")
+    rng = np.random.default_rng(3)
+    names = sorted(vec)
+    apart = [(names[i], names[j]) for i, j in rng.integers(0, len(names), size=(200, 2)) if i != j]
+
+    def cosine(a, b):
+        return float(vec[a] @ vec[b] / (np.linalg.norm(vec[a]) * np.linalg.norm(vec[b]) + 1e-12))
+
+    assert np.mean([cosine(a, b) for a, b in together]) > np.mean([cosine(a, b) for a, b in apart])
