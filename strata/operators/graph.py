@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.sources.lake import shared_dir
+
 CHECKPOINT_EVERY = 5
 
 
@@ -20,6 +22,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     component is the smallest node of the component. Minimum-label
     propagation with pointer jumping: each round a node takes the smallest
     label among itself and its neighbours, then the label of its label."""
+    shared_dir(edges.sparkSession)
     und = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
                 .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
                 .distinct())
@@ -53,6 +56,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
     redistributed evenly: r = (1-d)/N + d (W^T r + dangling/N), sum r = 1.
     ``edges`` has columns src, dst, weight. Iterates until the L1 change
     falls below ``tol``."""
+    shared_dir(edges.sparkSession)
     nodes = (edges.select(F.col("src").alias("node"))
                   .unionByName(edges.select(F.col("dst").alias("node"))).distinct()).checkpoint()
     n = nodes.count()
