@@ -42,10 +42,10 @@ def build_current_listing(entries: DataFrame, songs: DataFrame, albums: DataFram
 
 
 def track_playlist_counts(entries: DataFrame) -> DataFrame:
-    """Per non-NULL track: distinct non-NULL playlists holding it."""
-    return (entries.where(F.col("track_uri").isNotNull() & F.col("playlist_id").isNotNull())
-                   .select("track_uri", "playlist_id").distinct()
-                   .groupBy("track_uri").agg(F.count(F.lit(1)).alias("playlists")))
+    """Per non-NULL track: distinct non-NULL playlists holding it (0 when the
+    track only occurs in rows without a playlist id)."""
+    return (entries.where(F.col("track_uri").isNotNull())
+                   .groupBy("track_uri").agg(F.count_distinct("playlist_id").alias("playlists")))
 
 
 def playlist_medians(values: DataFrame, key: str, value: str) -> DataFrame:
@@ -186,10 +186,9 @@ def playlist_duration_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_tracks_per_artist(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
     e = current_entries(spark, base_dir)
-    counts = (e.where(F.col("artist_uri").isNotNull() & F.col("track_uri").isNotNull()
-                      & F.col("playlist_id").isNotNull())
-               .select("artist_uri", "track_uri", "playlist_id").distinct()
-               .groupBy("artist_uri", "track_uri").agg(F.count(F.lit(1)).alias("playlists")))
+    counts = (e.where(F.col("artist_uri").isNotNull() & F.col("track_uri").isNotNull())
+               .groupBy("artist_uri", "track_uri")
+               .agg(F.count_distinct("playlist_id").alias("playlists")))
     w = Window.partitionBy("artist_uri").orderBy(F.col("playlists").desc(), F.col("track_uri").asc())
     return (counts.withColumn("rank", F.row_number().over(w).cast("int"))
                   .where(F.col("rank") <= n)
@@ -223,11 +222,10 @@ def follower_weighted_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
                  .groupBy("pid", "batch").agg(F.max("num_followers").alias("f")))
     followers = (per_batch.groupBy(F.col("pid").alias("playlist_id"))
                  .agg(F.max_by("f", F.when(F.col("f").isNotNull(), F.col("batch"))).alias("followers")))
-    pairs = (current_entries(spark, base_dir)
-             .where(F.col("track_uri").isNotNull() & F.col("playlist_id").isNotNull())
+    pairs = (current_entries(spark, base_dir).where(F.col("track_uri").isNotNull())
              .select("track_uri", "playlist_id").distinct())
     return (pairs.join(followers, "playlist_id", "left").groupBy("track_uri")
-                 .agg(F.count(F.lit(1)).alias("playlists"), F.sum("followers").alias("followers")))
+                 .agg(F.count("playlist_id").alias("playlists"), F.sum("followers").alias("followers")))
 
 
 def playlist_name_themes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -278,7 +276,7 @@ def _current_listing_sql() -> str:
 GOLD_CURRENT_TRACKS_SQL = _current_listing_sql()
 
 TRACK_PLAYLIST_COUNTS_SQL = (f"SELECT track_uri, COUNT(DISTINCT playlist_id) AS playlists FROM ({_FOLDED}) "
-                    "WHERE track_uri IS NOT NULL AND playlist_id IS NOT NULL GROUP BY track_uri")
+                             "WHERE track_uri IS NOT NULL GROUP BY track_uri")
 
 TOP_TRACKS_BY_PLAYLISTS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY playlists DESC, track_uri ASC) AS INTEGER) AS rank,
@@ -324,7 +322,7 @@ FROM ({_FOLDED}) WHERE playlist_id IS NOT NULL AND duration IS NOT NULL GROUP BY
 
 TOP_TRACKS_PER_ARTIST_SQL = f"""
 WITH c AS (SELECT artist_uri, track_uri, COUNT(DISTINCT playlist_id) AS playlists FROM ({_FOLDED})
-           WHERE artist_uri IS NOT NULL AND track_uri IS NOT NULL AND playlist_id IS NOT NULL
+           WHERE artist_uri IS NOT NULL AND track_uri IS NOT NULL
            GROUP BY artist_uri, track_uri)
 SELECT artist_uri, CAST(rank AS INTEGER) AS rank, track_uri, playlists FROM (
   SELECT *, row_number() OVER (PARTITION BY artist_uri ORDER BY playlists DESC, track_uri ASC) AS rank
@@ -348,9 +346,8 @@ FOLLOWER_WEIGHTED_TRACKS_SQL = f"""
 WITH pb AS (SELECT pid, batch, max(num_followers) AS f FROM playlist_feed WHERE pid IS NOT NULL
             GROUP BY pid, batch),
 fl AS (SELECT pid, arg_max(f, batch) FILTER (WHERE f IS NOT NULL) AS followers FROM pb GROUP BY pid),
-pairs AS (SELECT DISTINCT track_uri, playlist_id FROM ({_FOLDED})
-          WHERE track_uri IS NOT NULL AND playlist_id IS NOT NULL)
-SELECT track_uri, COUNT(*) AS playlists, CAST(SUM(followers) AS BIGINT) AS followers
+pairs AS (SELECT DISTINCT track_uri, playlist_id FROM ({_FOLDED}) WHERE track_uri IS NOT NULL)
+SELECT track_uri, COUNT(playlist_id) AS playlists, CAST(SUM(followers) AS BIGINT) AS followers
 FROM pairs LEFT JOIN fl ON fl.pid = pairs.playlist_id GROUP BY track_uri
 """
 
