@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.plans import maintain, silver
+from strata.plans import gold, maintain, silver
 from strata.plans import sqltext as Q
 from strata.sources import feeds
 
@@ -37,7 +37,6 @@ def _ranked(df: DataFrame, order: list[Column], n: int) -> DataFrame:
 
 def build_current_listing(entries: DataFrame, songs: DataFrame, albums: DataFrame,
                           artists: DataFrame) -> DataFrame:
-    from strata.plans import gold
     return gold.build_gold_playlist_tracks(entries, songs, albums, artists)
 
 
@@ -266,14 +265,9 @@ FROM ({_FOLDED}) WHERE playlist_id IS NOT NULL AND track_uri IS NOT NULL
 GROUP BY playlist_id, track_uri HAVING COUNT(*) >= 2
 """
 
-def _current_listing_sql() -> str:
-    from strata.plans import gold
-    return gold.listing_sql(_FOLDED, Q.merged_dim(Q.silver_songs("true"), "track_uri"),
-                            Q.merged_dim(Q.silver_albums("true"), "album_uri"),
-                            Q.merged_dim(Q.silver_artists("true"), "artist_uri"))
-
-
-GOLD_CURRENT_TRACKS_SQL = _current_listing_sql()
+GOLD_CURRENT_TRACKS_SQL = gold.listing_sql(_FOLDED, Q.merged_dim(Q.silver_songs("true"), "track_uri"),
+                                           Q.merged_dim(Q.silver_albums("true"), "album_uri"),
+                                           Q.merged_dim(Q.silver_artists("true"), "artist_uri"))
 
 TRACK_PLAYLIST_COUNTS_SQL = (f"SELECT track_uri, COUNT(DISTINCT playlist_id) AS playlists FROM ({_FOLDED}) "
                              "WHERE track_uri IS NOT NULL GROUP BY track_uri")
