@@ -114,3 +114,20 @@ def test_feed_filters_reach_the_scan(spark, data_root):
     song = silver.silver_artist_info(spark, os.path.join(data_root, "sf0.001"))
     read = song._jdf.queryExecution().executedPlan().toString().split("ReadSchema: ")[1]
     assert "duration_ms" not in read.split("\n")[0]
+
+
+@SETTINGS
+@given(old=VERSION, new=VERSION)
+def test_upsert_strategies_agree(spark, old, new):
+    o, n = _table(spark, old), _table(spark, new)
+    shuffled = merge.upsert(o, n, ["playlist_id"], strategy="shuffle")
+    broadcast = merge.upsert(o, n, ["playlist_id"], strategy="broadcast")
+    assert _bag(broadcast) == _bag(shuffled)
+
+
+def test_upsert_broadcast_form_keeps_old_rows_in_place(spark, data_root):
+    from strata.plans import maintain as m
+    base = os.path.join(data_root, "sf0.001")
+    df = m.upsert_entries(spark, base)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange" in plan and "LeftAnti" in plan
