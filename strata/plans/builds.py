@@ -24,6 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata import schemas as S
 from strata.operators import merge
 from strata.operators.compare import compare_multisets
 from strata.plans import gold, maintain, silver
@@ -263,6 +264,38 @@ def replay_latest_delivery(spark: SparkSession, base_dir: str, root: str | None
     return out
 
 
+def diff_tables(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
+    """Keys of two states of a table with what happened to them: 'added',
+    'removed' or 'changed' (some other column differs, NULLs equal). One full
+    outer join on null-safe keys; unchanged keys are left out."""
+    cols = [c for c in old.columns if c not in keys]
+    o = old.select(*keys, F.struct(*cols).alias("_v"), F.lit(True).alias("_in_old")).alias("o")
+    n = new.select(*keys, F.struct(*cols).alias("_v"), F.lit(True).alias("_in_new")).alias("n")
+    on = None
+    for k in keys:
+        c = F.col(f"o.{k}").eqNullSafe(F.col(f"n.{k}"))
+        on = c if on is None else on & c
+    change = (F.when(F.col("_in_old").isNull(), F.lit("added"))
+               .when(F.col("_in_new").isNull(), F.lit("removed"))
+               .when(~F.col("o._v").eqNullSafe(F.col("n._v")), F.lit("changed")))
+    return (o.join(n, on, "full")
+             .select(*[F.coalesce(F.col(f"n.{k}"), F.col(f"o.{k}")).alias(k) for k in keys],
+                     change.alias("change"))
+             .where(F.col("change").isNotNull()))
+
+
+def snapshot_diff(spark: SparkSession, base_dir: str, table: str = "playlist_info",
+                  root: str | None = None) -> DataFrame:
+    """Build the versioned lake, then compare the first and the newest
+    snapshot of a silver table key by key (time travel between two states)."""
+    lake = Lake(spark, root or new_work_path(spark, "diff"))
+    build_versioned(lake, feeds.playlist_feed(spark, base_dir), feeds.entry_feed(spark, base_dir),
+                    feeds.playlist_fixes(spark, base_dir),
+                    default_steps(feeds.delivery_numbers(spark, base_dir)))
+    keys = S.KEYS[table]
+    return diff_tables(lake.read("silver", table, 1), lake.read("silver", table), keys)
+
+
 def rewrite_snapshot(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Publish silver playlist_info of delivery 1, then rewrite it with the
     corrections entered after delivery 1 as the next snapshot; return the
@@ -300,4 +333,18 @@ UNION ALL SELECT 'playlist_info', COUNT(*), COUNT(*), 0 FROM p
 UNION ALL SELECT 'playlist_tracks', COUNT(*), COUNT(*), 0 FROM e
 """
 
+SNAPSHOT_DIFF_SQL = f"""
+WITH o AS ({Q.silver_playlists('batch = 1')}),
+n AS (SELECT *, true AS marker FROM ({maintain.state_with_fixes_sql(3, 3)}))
+SELECT * FROM (
+  SELECT COALESCE(n.playlist_id, o.playlist_id) AS playlist_id,
+         CASE WHEN o.batch IS NULL THEN 'added'
+              WHEN n.marker IS NULL THEN 'removed'
+              WHEN (o.playlist_name, o.description, o.collaborative)
+                   IS DISTINCT FROM (n.playlist_name, n.description, n.collaborative) THEN 'changed'
+         END AS change
+  FROM o FULL OUTER JOIN n ON o.playlist_id IS NOT DISTINCT FROM n.playlist_id)
+WHERE change IS NOT NULL
+"""
+
 REWRITE_SNAPSHOT_SQL = maintain.apply_fixes_sql(Q.silver_playlists("batch = 1"), "after_batch = 1")
