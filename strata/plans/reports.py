@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from strata import schemas as S
 from strata.operators.compare import compare_multisets
 from strata.plans import builds, gold
-from strata.sources.lake import Lake, new_work_path
+from strata.sources.lake import Lake, new_work_path, qualified
 
 LAKE_TABLES = [
     ("silver", "song_info", ["track_uri"]),
@@ -63,8 +63,7 @@ def storage_footprint_of(spark: SparkSession, root: str) -> DataFrame:
     """Files and bytes per (layer, table) under a lake root. Names starting
     with '_' or '.' (commit markers, checksums, manifests) are not counted:
     the file source skips them while listing."""
-    name = root.rstrip("/").rsplit("/", 1)[-1]
-    rel = f"/{re.escape(name)}/([^/]+)/([^/]+)/"
+    rel = "^" + re.escape(qualified(spark, root)) + "/([^/]+)/([^/]+)/"
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .load(root).select("path", "length"))
     return (files.select(F.regexp_extract("path", rel, 1).alias("layer"),

@@ -63,6 +63,12 @@ class _FS:
         return [s.getPath().getName() for s in self.fs.listStatus(self.path) if s.isDirectory()]
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system's scheme and authority, as Spark lists files."""
+    fs = _FS(spark, path)
+    return str(fs.fs.makeQualified(fs.path).toString()).rstrip("/")
+
+
 def child_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (none when it does not exist)."""
     return _FS(spark, path).list_dirs()
