@@ -79,24 +79,41 @@ def state_with_fixes(per_batch: DataFrame, fixes: DataFrame, last_fix_step: int)
 
 def merge_dimension(per_batch: DataFrame, key: str, prefer: str = "existing") -> DataFrame:
     """One row per key: the row of the earliest delivery holding it
-    (``prefer='existing'``) or of the latest (``'incoming'``)."""
+    (``prefer='existing'``) or of the latest (``'incoming'``), from a table
+    already reduced to one row per (batch, key)."""
+    return first_by_order(per_batch, [key], [_batch_order(prefer)]).drop("batch")
+
+
+def _batch_order(prefer: str):
     if prefer not in ("existing", "incoming"):
         raise ValueError("prefer must be 'existing' or 'incoming'")
-    order = F.col("batch").asc() if prefer == "existing" else F.col("batch").desc()
-    return first_by_order(per_batch, [key], [order]).drop("batch")
+    return F.col("batch").asc() if prefer == "existing" else F.col("batch").desc()
+
+
+def _earliest_then_smallest(cand: DataFrame, key: str, attrs: list[str], prefer: str) -> DataFrame:
+    """The dimension row of the earliest (or latest) delivery holding each
+    key, ties inside that delivery broken by the attributes ascending, NULLs
+    last. One ordered pick per key, so one shuffle, reduced map-side."""
+    return first_by_order(cand, [key], [_batch_order(prefer), *attrs]).drop("batch")
 
 
 def merged_song_info(entry_feed: DataFrame, prefer: str = "existing") -> DataFrame:
-    return merge_dimension(silver.build_song_info(entry_feed, per_batch=True), "track_uri", prefer)
+    cand = silver.build_song_info(entry_feed, per_batch=True, dedupe="none")
+    return _earliest_then_smallest(cand, "track_uri",
+                                   ["song_name", "duration", "album_uri", "artist_uri"], prefer)
 
 
 def merged_album_info(entry_feed: DataFrame, prefer: str = "existing") -> DataFrame:
-    return merge_dimension(silver.build_album_info(entry_feed, per_batch=True), "album_uri", prefer)
+    cand = silver.build_album_info(entry_feed, per_batch=True, dedupe="none")
+    return _earliest_then_smallest(cand, "album_uri", ["album_name", "track_uri", "artist_uri"],
+                                   prefer)
 
 
 def merged_artist_info(entry_feed: DataFrame, prefer: str = "existing") -> DataFrame:
-    return merge_dimension(silver.build_artist_info(entry_feed, per_batch=True), "artist_uri",
-                           prefer)
+    """The smallest non-NULL name delivered in the earliest (or latest)
+    delivery holding the artist; NULL only when that delivery has no name."""
+    cand = silver.build_artist_info(entry_feed, per_batch=True, dedupe="none")
+    return _earliest_then_smallest(cand, "artist_uri", ["artist_name"], prefer)
 
 
 def versions(per_batch: DataFrame) -> DataFrame:
