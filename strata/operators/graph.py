@@ -65,8 +65,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
                  .select("src", "dst", (F.col("weight") / F.col("out")).alias("p"))).checkpoint()
     has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
     ranks = nodes.select("node", F.lit(1.0 / n).alias("r")).join(has_out, "node", "left").checkpoint()
+    dangling = ranks.where(F.col("has_out").isNull()).agg(F.sum("r")).collect()[0][0] or 0.0
     for i in range(max_rounds):
-        dangling = ranks.where(F.col("has_out").isNull()).agg(F.sum("r")).collect()[0][0] or 0.0
         contrib = (norm.join(ranks.select(F.col("node").alias("src"), "r"), "src")
                        .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("r") * F.col("p")).alias("c")))
         new = (ranks.select("node", "has_out", F.col("r").alias("old")).join(contrib, "node", "left")
@@ -75,7 +75,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
                              + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n)))
                             .alias("r")))
         new = new.checkpoint() if (i + 1) % CHECKPOINT_EVERY == 0 else new.cache()
-        delta = new.agg(F.sum(F.abs(F.col("r") - F.col("old")))).collect()[0][0]
+        # One action per round: the change, and the dangling mass for the next round.
+        delta, dangling = new.agg(F.sum(F.abs(F.col("r") - F.col("old"))),
+                                  F.sum(F.when(F.col("has_out").isNull(), F.col("r")))).collect()[0]
+        dangling = dangling or 0.0
         ranks.unpersist()
         ranks = new.drop("old")
         if delta is not None and delta < tol:
