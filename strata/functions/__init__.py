@@ -1,0 +1 @@
+"""Column expressions that conform raw values."""

@@ -1,0 +1 @@
+"""Reusable DataFrame operators: de-duplication, merges, comparison, graph loops."""

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from strata import schemas as S
 from strata.operators.compare import compare_multisets
 from strata.plans import builds, gold
-from strata.sources.lake import Lake, new_work_path, qualified
+from strata.sources.lake import Lake, new_work_path, publish_snapshot, qualified, read_snapshot
 
 LAKE_TABLES = [
     ("silver", "song_info", ["track_uri"]),
@@ -34,13 +34,15 @@ LAKE_TABLES = [
 
 def store_and_count(spark: SparkSession, table: DataFrame, location: str,
                     formats: tuple[str, ...] = ("json", "parquet")) -> DataFrame:
-    """Write ``table`` once per format (replacing an earlier copy), then load
-    each copy under the table's schema and count it: rows (format, rows)."""
+    """Write ``table`` once per format, then load each copy under the table's
+    schema and count it: rows (format, rows). Each copy is published as the
+    next snapshot of ``{location}/{format}``, which replaces an earlier copy
+    for readers without deleting anything."""
     counts = None
     for fmt in formats:
-        path = f"{location.rstrip('/')}/{fmt}"
-        table.write.format(fmt).mode("overwrite").save(path)
-        loaded = spark.read.format(fmt).schema(table.schema).load(path)
+        folder = f"{location.rstrip('/')}/{fmt}"
+        n = publish_snapshot(spark, table, folder, fmt)
+        loaded = read_snapshot(spark, folder, n, fmt, table.schema)
         c = loaded.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(fmt).alias("format"), "rows")
         counts = c if counts is None else counts.unionByName(c)
     return counts
