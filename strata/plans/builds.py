@@ -240,16 +240,19 @@ def versioned_lake_build(spark: SparkSession, base_dir: str, root: str | None =
 
 
 def replay_latest_delivery(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
-    """Build the versioned lake, apply its newest delivery a second time and
-    report per silver table the rows before and after and how many rows
-    differ: the merges are idempotent, so nothing may change."""
+    """Build the versioned lake, apply its newest delivery a second time to
+    the state recorded right after that delivery's step, and report per
+    silver table the rows before and after and how many rows differ: the
+    merges are idempotent, so nothing may change."""
     lake = Lake(spark, root or new_work_path(spark, "replay"))
     batches = feeds.delivery_numbers(spark, base_dir)
     pf, ef = feeds.playlist_feed(spark, base_dir), feeds.entry_feed(spark, base_dir)
     build_versioned(lake, pf, ef, feeds.playlist_fixes(spark, base_dir), default_steps(batches))
-    before = {t: lake.latest("silver", t) for t in SILVER_TABLES}
-    current = {t: lake.read("silver", t, n) for t, n in before.items()}
     last = batches[-1]
+    manifests = completed_steps(lake)
+    step = max(n for n, m in manifests.items() if m["kind"] == "delivery" and m["batch"] == last)
+    before = manifests[step]["tables"]
+    current = {t: lake.read("silver", t, n) for t, n in before.items()}
     replayed = merged_silver(current, feeds.delivery(pf, last), feeds.delivery(ef, last), None, wide=True)
     parts = []
     for t in SILVER_TABLES:
@@ -321,7 +324,7 @@ INCREMENTAL_UPDATE_SQL = lake_state_summary_sql(2, count_repeats=False)
 VERSIONED_LAKE_BUILD_SQL = lake_state_summary_sql(3, count_repeats=True)
 
 REPLAY_LATEST_DELIVERY_SQL = f"""
-WITH p AS ({maintain.state_with_fixes_sql(3, 3)}),
+WITH p AS ({maintain.state_with_fixes_sql(3, 2)}),
 e AS ({Q.folded_entries('true')}),
 s AS ({Q.merged_dim(Q.silver_songs('true'), 'track_uri')}),
 a AS ({Q.merged_dim(Q.silver_albums('true'), 'album_uri')}),
