@@ -47,16 +47,47 @@ def track_playlist_counts(entries: DataFrame) -> DataFrame:
                    .groupBy("track_uri").agg(F.count_distinct("playlist_id").alias("playlists")))
 
 
-def playlist_medians(values: DataFrame, key: str, value: str) -> DataFrame:
-    """Exact median per key by ranking values inside each key: a sort that
-    spills to disk rather than a per-group buffer in memory."""
-    w = Window.partitionBy(key).orderBy(value)
-    ranked = values.select(key, value, F.row_number().over(w).alias("_r"),
-                           F.count(F.lit(1)).over(Window.partitionBy(key)).alias("_n"))
+def playlist_medians(values: DataFrame, key: str, value: str, bucket_bits: int = 12) -> DataFrame:
+    """Exact median per key (the mean of the two middle values for an even
+    count) of a non-NULL integral column, without ranking every row of a key
+    in one task.
+
+    Rows are first counted per (key, value), combined map-side. Values are
+    then grouped into buckets of ``2 ** bucket_bits`` consecutive integers:
+    running bucket totals per key locate the one or two buckets that hold
+    the middle ranks, and only the distinct values of those buckets are
+    ranked. Every window therefore sees bucket totals or one bucket's
+    distinct values, never a key's rows, so a key holding a large share of
+    the rows does not become one long sort."""
+    counts = (values.where(F.col(value).isNotNull())
+                    .groupBy(key, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+                    .withColumn("_b", F.shiftright(F.col("_v").cast("long"), bucket_bits)))
+    buckets = counts.groupBy(key, "_b").agg(F.sum("_c").alias("_bc"))
+    upto = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding,
+                                                              Window.currentRow)
+    cum = buckets.select(key, "_b", "_bc", F.sum("_bc").over(upto).alias("_upto"),
+                         F.sum("_bc").over(Window.partitionBy(key)).alias("_n"))
     lo = F.floor((F.col("_n") + 1) / 2)
     hi = F.floor(F.col("_n") / 2) + 1
-    mids = ranked.where((F.col("_r") == lo) | (F.col("_r") == hi))
-    return mids.groupBy(key).agg(F.avg(value).cast("double").alias("median"))
+
+    def holds(rank: Column, first: Column, last: Column) -> Column:
+        return (first < rank) & (rank <= last)
+
+    before = F.col("_upto") - F.col("_bc")
+    targets = (cum.where(holds(lo, before, F.col("_upto")) | holds(hi, before, F.col("_upto")))
+                  .select(key, "_b", before.alias("_before"), "_n"))
+    inside = Window.partitionBy(key, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding,
+                                                                      Window.currentRow)
+    ranked = (counts.join(targets, [key, "_b"])
+                    .select(key, "_v", "_n",
+                            (F.col("_before") + F.sum("_c").over(inside)).alias("_last"),
+                            "_c"))
+    first = F.col("_last") - F.col("_c")
+    mid = ranked.groupBy(key).agg(
+        F.max(F.when(holds(lo, first, F.col("_last")), F.col("_v"))).alias("_lo"),
+        F.max(F.when(holds(hi, first, F.col("_last")), F.col("_v"))).alias("_hi"))
+    return mid.select(key, ((F.col("_lo").cast("double") + F.col("_hi").cast("double")) / 2)
+                      .alias("median"))
 
 
 def sequence_fingerprints(entries: DataFrame) -> tuple[DataFrame, DataFrame]:

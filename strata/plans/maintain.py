@@ -33,8 +33,7 @@ def playlists_per_batch(playlist_feed: DataFrame) -> DataFrame:
 
 
 def entries_per_batch(entry_feed: DataFrame, wide: bool = False) -> DataFrame:
-    """Silver entry rows of every delivery, one per (batch, playlist_id, position),
-    partitioned by playlist so that a following fold needs no other shuffle."""
+    """Silver entry rows of every delivery, one per (batch, playlist_id, position)."""
     return silver.build_playlist_tracks(entry_feed, wide=wide, per_batch=True)
 
 

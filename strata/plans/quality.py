@@ -44,10 +44,10 @@ def _conflicting(distinct_rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def entry_rule_counts(entries: DataFrame, playlists: DataFrame, batches: DataFrame) -> DataFrame:
-    """Rule counts per delivery. The feed is hash-partitioned by pid once;
-    that satisfies the grouping of identical rows, the window over
-    (batch, pid, pos) and the join with known playlist ids."""
-    rows = _conflicting(_distinct_rows(entries.repartition("pid")), ["batch", "pid", "pos"])
+    """Rule counts per delivery. Identical rows are counted map-side before
+    any exchange, so the window over (batch, pid, pos) and the join with
+    known playlist ids move distinct rows only, each on its own key."""
+    rows = _conflicting(_distinct_rows(entries), ["batch", "pid", "pos"])
     known = playlists.where(F.col("pid").isNotNull()).select("pid").distinct() \
         .withColumn("_known", F.lit(True))
     rows = rows.join(known, "pid", "left")
@@ -69,7 +69,7 @@ def entry_rule_counts(entries: DataFrame, playlists: DataFrame, batches: DataFra
 
 def playlist_rule_counts(playlists: DataFrame, entries: DataFrame,
                          calendar: DataFrame) -> DataFrame:
-    rows = _conflicting(_distinct_rows(playlists.repartition("pid")), ["batch", "pid"])
+    rows = _conflicting(_distinct_rows(playlists), ["batch", "pid"])
     with_entries = entries.where(F.col("pid").isNotNull()).select("pid").distinct() \
         .withColumn("_has_entries", F.lit(True))
     windows = calendar.select("batch", "window_start")

@@ -30,12 +30,13 @@ def reduce_playlists(feed: DataFrame, per_batch: bool = False) -> DataFrame:
 def reduce_entries(feed: DataFrame, per_batch: bool = False) -> DataFrame:
     """One entry per (pid, pos) (per batch too with ``per_batch``).
 
-    The feed is hash-partitioned by playlist alone. That one shuffle already
-    satisfies the de-duplication by (pid, pos), a fold by (playlist_id,
-    position) and every later per-playlist aggregation or window, so a chain
-    of them runs without another exchange of the entries."""
+    The de-duplication shuffles on its whole key after a partial top-1 per
+    input partition, so a playlist with a large share of the rows (or the
+    rows without a pid) spreads over many tasks instead of one. A fold by
+    (playlist_id, position) reuses that partitioning; per-playlist
+    aggregates combine map-side before their own, much smaller, exchange."""
     keys = ["batch", "pid", "pos"] if per_batch else ["pid", "pos"]
-    return first_by_order(feed.repartition("pid"), keys, S.ENTRY_ATTRS)
+    return first_by_order(feed, keys, S.ENTRY_ATTRS)
 
 
 def conform_playlists(reduced: DataFrame, keep_batch: bool = False) -> DataFrame:
