@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.operators import ranking
 from strata.plans import gold, maintain, silver
 from strata.plans import sqltext as Q
 from strata.sources import feeds
@@ -94,8 +95,11 @@ def sequence_fingerprints(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Per playlist: length and two independent sums of hashes of (rank by
     position, track), a fingerprint of the ordered song sequence computed
     without collecting it; also the ranked entries it was computed from."""
-    w = Window.partitionBy("playlist_id").orderBy(F.col("position").asc_nulls_last())
-    ranked = entries.select("playlist_id", "track_uri", F.row_number().over(w).alias("_r"))
+    # Chunks of 1024 positions; the one NULL position of a playlist sorts last.
+    chunk = F.coalesce(F.shiftright("position", 10), F.lit(2**63 - 1))
+    ranked = ranking.row_number_in_chunks(
+        entries.select("playlist_id", "position", "track_uri"), ["playlist_id"], [chunk],
+        [F.col("position").asc_nulls_last()], "_r").drop("position")
     h1 = F.xxhash64(F.col("_r"), F.coalesce("track_uri", F.lit("")), F.col("track_uri").isNull())
     h2 = F.hash(F.col("_r"), F.coalesce("track_uri", F.lit("")), F.col("track_uri").isNull(),
                 F.lit("second"))

@@ -1,14 +1,19 @@
 """Per-playlist reports written so that one playlist with a large share of
-the rows is not sorted in a single task: exact medians from bucketed counts
-and transitions from a join on (playlist_id, position + 1). Each is checked
-against a brute-force computation on small hand-built rows."""
+the rows is not sorted in a single task: exact medians from bucketed counts,
+transitions from a join on (playlist_id, position + 1) and row numbers
+counted inside chunks of a key. Each is checked against a brute-force
+computation on small hand-built rows."""
 
 from __future__ import annotations
 
 import statistics
+from collections import Counter
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
+from strata.operators import ranking
 from strata.plans import analytics, similarity
 
 # Keys cover: one value, even and odd counts, repeats, negatives, the two
@@ -50,3 +55,30 @@ def test_transitions_match_brute_force(spark):
             for k, _ in pairs}
     assert got == want
 
+
+
+@pytest.mark.parametrize("bits", [10, 1, 0])
+def test_chunked_row_numbers_match_one_window(spark, bits):
+    # Gaps, a NULL position per key, a long key and a one-row key.
+    rows = ([(1, p, f"s{p}") for p in (0, 1, 2, 5, 6, 9, 40)] + [(1, None, "n")]
+            + [(2, p, "same") for p in range(0, 300, 3)] + [(2, None, None)]
+            + [(3, 7, "x")])
+    df = spark.createDataFrame(rows, "k long, position long, track_uri string")
+    order = F.col("position").asc_nulls_last()
+    chunk = F.coalesce(F.shiftright("position", bits), F.lit(2**63 - 1))
+    got = ranking.row_number_in_chunks(df, ["k"], [chunk], [order], "r")
+    want = df.withColumn("r", F.row_number().over(Window.partitionBy("k").orderBy(order)))
+    assert Counter(map(tuple, got.collect())) == \
+        Counter(map(tuple, want.select(*got.columns).collect()))
+
+
+def test_chunked_row_numbers_by_string_prefix(spark):
+    rows = [(1, 2, t) for t in ("trk:bb1", "trk:ab2", "trk:ab1", "trk:zz9")] + \
+           [(1, 1, t) for t in ("trk:yy1", "trk:aa0")] + [(2, 1, "trk:q")]
+    df = spark.createDataFrame(rows, "k long, df long, track_uri string")
+    order = [F.col("df").asc(), F.col("track_uri").asc()]
+    got = ranking.row_number_in_chunks(df, ["k"], [F.col("df"), F.substring("track_uri", 1, 5)],
+                                       order, "r")
+    want = df.withColumn("r", F.row_number().over(Window.partitionBy("k").orderBy(*order)))
+    assert Counter(map(tuple, got.collect())) == \
+        Counter(map(tuple, want.select(*got.columns).collect()))
