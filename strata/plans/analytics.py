@@ -115,11 +115,13 @@ def duplicate_sequences(entries: DataFrame) -> DataFrame:
     element with its group's smallest playlist, so the result is exact
     without pairing every member with every other."""
     fp, ranked = sequence_fingerprints(entries.where(F.col("playlist_id").isNotNull()))
-    g = Window.partitionBy("n", "f1", "f2")
-    groups = (fp.select("playlist_id", "n", F.min("playlist_id").over(g).alias("rep"),
-                        F.count(F.lit(1)).over(g).alias("size"))
+    # Group sizes and representatives are aggregates combined map-side, so a
+    # fingerprint shared by a large share of the playlists is not one task.
+    shared = (fp.groupBy("n", "f1", "f2")
+                .agg(F.min("playlist_id").alias("rep"), F.count(F.lit(1)).alias("size"))
                 .where(F.col("size") > 1))
-    mine = ranked.join(groups.select("playlist_id", "rep", "n"), "playlist_id")
+    groups = fp.join(shared, ["n", "f1", "f2"]).select("playlist_id", "rep", "n")
+    mine = ranked.join(groups, "playlist_id")
     theirs = ranked.select(F.col("playlist_id").alias("rep"), "_r",
                            F.col("track_uri").alias("rep_track"))
     # Members of a group have the same length, so every rank has a partner.
@@ -127,11 +129,10 @@ def duplicate_sequences(entries: DataFrame) -> DataFrame:
                  .groupBy("playlist_id", "rep", "n")
                  .agg(F.count(F.when(F.col("track_uri").eqNullSafe(F.col("rep_track")), 1))
                       .alias("same")))
-    verified = agree.where(F.col("same") == F.col("n"))
-    size = Window.partitionBy("rep")
-    out = verified.select("playlist_id", F.col("rep").alias("group_id"),
-                          F.count(F.lit(1)).over(size).alias("group_size"))
-    return out.where(F.col("group_size") > 1)
+    verified = agree.where(F.col("same") == F.col("n")).select("playlist_id", "rep")
+    sizes = verified.groupBy("rep").agg(F.count(F.lit(1)).alias("group_size"))
+    return (verified.join(sizes.where(F.col("group_size") > 1), "rep")
+                    .select("playlist_id", F.col("rep").alias("group_id"), "group_size"))
 
 
 @F.pandas_udf(T.StringType())
