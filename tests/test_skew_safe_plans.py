@@ -6,6 +6,8 @@ computation on small hand-built rows."""
 
 from __future__ import annotations
 
+import itertools
+import random
 import statistics
 from collections import Counter
 
@@ -82,3 +84,27 @@ def test_chunked_row_numbers_by_string_prefix(spark):
     want = df.withColumn("r", F.row_number().over(Window.partitionBy("k").orderBy(*order)))
     assert Counter(map(tuple, got.collect())) == \
         Counter(map(tuple, want.select(*got.columns).collect()))
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.3, 0.8, 1.0])
+def test_exact_similarity_matches_all_pairs(spark, threshold):
+    rng = random.Random(11)
+    # Songs from a small catalogue with a few very common ones, so many sets
+    # overlap; plus identical sets, nested sets and equal sizes.
+    catalogue = [f"trk:{i:07d}" for i in range(40)]
+    sets = {p: set(rng.sample(catalogue[:8], rng.randint(0, 6))
+                   + rng.sample(catalogue, rng.randint(3, 14))) for p in range(1, 60)}
+    sets[60] = set(sets[1])
+    sets[61] = set(sets[2]) | {"trk:extra01"}
+    sets[62] = set(catalogue[:4])
+    rows = [(p, 0, t) for p, ts in sets.items() for t in ts]
+    entries = spark.createDataFrame(rows, "playlist_id long, position long, track_uri string")
+    got = {(r.playlist_a, r.playlist_b): (r.shared, r.similarity)
+           for r in similarity.similar_sets_exact(entries, threshold).collect()}
+    want = {}
+    for a, b in itertools.combinations(sorted(p for p, s in sets.items() if len(s) >= 5), 2):
+        shared = len(sets[a] & sets[b])
+        sim = shared / len(sets[a] | sets[b])
+        if sim >= threshold:
+            want[(a, b)] = (shared, sim)
+    assert want and got == want
