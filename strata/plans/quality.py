@@ -38,14 +38,18 @@ def _distinct_rows(df: DataFrame) -> DataFrame:
 
 
 def _conflicting(distinct_rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Distinct rows with how many different rows share their key (NULL is a
-    key value). The count is an aggregate combined map-side and joined back,
-    so a key shared by many rows, such as the rows without a pid, is split
-    by adaptive execution rather than gathered into one window task."""
-    variants = distinct_rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_variants"))
-    v = variants.select(*[F.col(k).alias(f"_v_{k}") for k in keys], "_variants")
-    on = [F.col(k).eqNullSafe(F.col(f"_v_{k}")) for k in keys]
-    return distinct_rows.join(v, on).drop(*[f"_v_{k}" for k in keys])
+    """Distinct rows with how many different rows share their key.
+
+    The rules read the count only where the key is complete. Rows with a
+    NULL in the key are therefore spread over the window by a hash of the
+    whole row instead of meeting in one group (the rows without a pid could
+    be a large share of a delivery), and their count is not meaningful."""
+    complete = F.lit(True)
+    for k in keys:
+        complete = complete & F.col(k).isNotNull()
+    spread = F.when(~complete, F.xxhash64(*distinct_rows.columns))
+    w = Window.partitionBy(*keys, spread)
+    return distinct_rows.withColumn("_variants", F.count(F.lit(1)).over(w))
 
 
 def entry_rule_counts(entries: DataFrame, playlists: DataFrame, batches: DataFrame) -> DataFrame:
