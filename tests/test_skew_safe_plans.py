@@ -7,7 +7,9 @@ computation on small hand-built rows."""
 from __future__ import annotations
 
 import itertools
+import os
 import random
+import re
 import statistics
 from collections import Counter
 
@@ -16,7 +18,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from strata.operators import ranking
-from strata.plans import analytics, similarity
+from strata.plans import analytics, silver, similarity
 
 # Keys cover: one value, even and odd counts, repeats, negatives, the two
 # middle values in different buckets, and values far apart in magnitude.
@@ -108,3 +110,27 @@ def test_exact_similarity_matches_all_pairs(spark, threshold):
         if sim >= threshold:
             want[(a, b)] = (shared, sim)
     assert want and got == want
+
+
+def _hash_keys(plan: str) -> list[list[str]]:
+    """Column lists of every hash exchange in a plan string (without the
+    partition count)."""
+    return [[c.split("#")[0] for c in m.split(", ")[:-1]]
+            for m in re.findall(r"hashpartitioning\(([^()]*)\)", plan)]
+
+
+def test_entry_dedup_reduces_before_its_exchange(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    plan = silver.silver_playlist_tracks(spark, base)._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert re.search(r"WindowGroupLimit .*row_number\(\), 1, Partial", plan)
+    keys = _hash_keys(plan)
+    assert ["pid", "pos"] in keys and ["pid"] not in keys
+
+
+def test_transitions_use_no_window_per_playlist(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    plan = similarity.track_transitions(spark, base)._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert not re.search(r"Window \[.*\], \[playlist_id#\d+L\], ", plan)
+    assert ["playlist_id"] not in _hash_keys(plan)
