@@ -50,8 +50,7 @@ def publish_gold(lake: Lake, wide: bool = False) -> None:
         summary = gold.build_gold_playlist_info(s["playlist_info"], s["playlist_tracks"])
         listing = gold.build_gold_playlist_tracks(s["playlist_tracks"], s["song_info"],
                                                   s["album_info"], s["artist_info"])
-    lake.publish("gold", "playlist_info", summary)
-    lake.publish("gold", "playlist_tracks", listing)
+    lake.publish_many("gold", {"playlist_info": summary, "playlist_tracks": listing})
 
 
 def export_summary_json(lake: Lake) -> None:
@@ -70,8 +69,7 @@ def silver_from_delivery(playlists: DataFrame, entries: DataFrame,
 def load_initial(lake: Lake, playlists: DataFrame, entries: DataFrame) -> None:
     """One delivery to five silver tables, two gold tables and a JSON export.
     Each write publishes a whole new state of its table."""
-    for name, df in silver_from_delivery(playlists, entries).items():
-        lake.publish("silver", name, df)
+    lake.publish_many("silver", silver_from_delivery(playlists, entries))
     publish_gold(lake)
     export_summary_json(lake)
 
@@ -106,8 +104,7 @@ def merge_delivery(lake: Lake, playlists: DataFrame, entries: DataFrame,
     due after it, publish the new silver state and rebuild gold from it.
     New snapshots are written beside the ones being read."""
     current = {t: lake.read("silver", t) for t in SILVER_TABLES}
-    for name, df in merged_silver(current, playlists, entries, fixes).items():
-        lake.publish("silver", name, df)
+    lake.publish_many("silver", merged_silver(current, playlists, entries, fixes))
     publish_gold(lake)
 
 
@@ -217,10 +214,9 @@ def build_versioned(lake: Lake, playlist_feed: DataFrame, entry_feed: DataFrame,
                 changed = merged_silver(current, None, None, step_fixes, wide=True)
         else:
             raise ValueError(f"unknown step kind {step.kind!r}")
-        for t, df in changed.items():
-            if before_publish is not None:
-                df = before_publish(n, t, df)
-            snapshots[t] = lake.publish("silver", t, df)
+        if before_publish is not None:
+            changed = {t: before_publish(n, t, df) for t, df in changed.items()}
+        snapshots.update(lake.publish_many("silver", changed))
         _record_step(lake, n, step, snapshots)
         ran += 1
     if lake.latest("gold", "playlist_info") is None or ran > 0:

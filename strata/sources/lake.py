@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -138,6 +139,20 @@ class Lake:
     def publish(self, layer: str, table: str, df: DataFrame, fmt: str | None = None) -> int:
         return publish_snapshot(self.spark, df, self.table_dir(layer, table), fmt or self.fmt)
 
+    def publish_many(self, layer: str, tables: dict[str, DataFrame],
+                     fmt: str | None = None) -> dict[str, int]:
+        """Publish several tables of a layer, each as its next snapshot. The
+        writes are independent Spark jobs submitted together, so the
+        scheduler runs them side by side instead of leaving executors idle
+        between small jobs. Every write is waited for; if one fails, its
+        error is raised and the others' snapshots are complete but not yet
+        named by any step manifest."""
+        if len(tables) <= 1:
+            return {t: self.publish(layer, t, df, fmt) for t, df in tables.items()}
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            futures = {t: pool.submit(self.publish, layer, t, df, fmt) for t, df in tables.items()}
+        return {t: f.result() for t, f in futures.items()}
+
     def read(self, layer: str, table: str, n: int | None = None, fmt: str | None = None,
              schema: T.StructType | None = None) -> DataFrame:
         return read_snapshot(self.spark, self.table_dir(layer, table), n, fmt or self.fmt, schema)
