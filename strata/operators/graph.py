@@ -2,8 +2,9 @@
 
 Each round is a join plus an aggregation; the driver only checks a
 convergence number. Lineage is cut with ``checkpoint()`` (to the session's
-checkpoint directory) every few rounds, so the plan stays small and a lost
-executor recomputes at most a few rounds.
+checkpoint directory), so the plan stays small and a lost executor recomputes
+at most a few rounds. Loops end when they are done or fail; none returns an
+unfinished result.
 """
 
 from __future__ import annotations
@@ -16,37 +17,39 @@ from strata.sources.lake import shared_dir
 CHECKPOINT_EVERY = 5
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 100) -> DataFrame:
-    """Connected components of an undirected graph: (node, component) where
-    component is the smallest node of the component. Minimum-label
-    propagation with pointer jumping: each round a node takes the smallest
-    label among itself and its neighbours, then the label of its label."""
+def _edge_signature(edges: DataFrame) -> tuple:
+    """A number of edges and a hash over all of them, to tell whether a round changed any."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "root"))).first())
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """Connected components of an undirected graph: (node, component), where
+    component is the smallest node of the component. Edges with a NULL end
+    are ignored; a node linked only to itself is its own component.
+
+    Two steps alternate until no edge changes. First every node links its
+    larger neighbours to the smallest node it knows, then every node links
+    its smaller neighbours to the smallest of them. Both keep the components
+    as they are and turn each into a star around its smallest node, in a
+    number of rounds that grows with the logarithm of the longest chain."""
     shared_dir(edges.sparkSession)
-    und = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-                .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
-                .distinct())
-    und = und.checkpoint()
-    labels = (und.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("label"))
-                 .withColumnRenamed("a", "node")).checkpoint()
-    for i in range(max_rounds):
-        neighbour = (und.join(labels.withColumnRenamed("node", "b"), "b")
-                        .groupBy(F.col("a").alias("node")).agg(F.min("label").alias("nl")))
-        stepped = (labels.join(neighbour, "node", "left")
-                         .select("node", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        # Pointer jumping: adopt the label of one's label, which halves chains.
-        jumped = (stepped.alias("s").join(stepped.alias("t"), F.col("s.label") == F.col("t.node"), "left")
-                  .select(F.col("s.node").alias("node"),
-                          F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label")))
-                          .alias("label")))
-        jumped = jumped.checkpoint() if (i + 1) % CHECKPOINT_EVERY == 0 else jumped.cache()
-        changed = (jumped.alias("n").join(labels.alias("o"), "node")
-                         .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels.unpersist()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+    ends = (edges.select(F.greatest(src, dst).alias("node"), F.least(src, dst).alias("root"))
+                 .where(F.col(src).isNotNull() & F.col(dst).isNotNull()).distinct()).checkpoint()
+    links = ends.where("node != root")
+    before = None
+    while before != (now := _edge_signature(links)):
+        before = now
+        both = links.unionByName(links.select(F.col("root").alias("node"), F.col("node").alias("root")))
+        smallest = both.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("least"))
+        large = (both.where("root > node").join(smallest, "node")
+                     .select(F.col("root").alias("node"), F.col("least").alias("root")).distinct())
+        smallest = large.groupBy("node").agg(F.min("root").alias("least"))
+        links = (large.join(smallest, "node").where("root != least")
+                      .select(F.col("root").alias("node"), F.col("least").alias("root"))
+                      .unionByName(smallest.select("node", F.col("least").alias("root")))
+                      .distinct()).checkpoint()
+    nodes = ends.select("node").unionByName(ends.select(F.col("root").alias("node"))).distinct()
+    return nodes.join(links, "node", "left").select("node", F.coalesce("root", "node").alias("component"))
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
@@ -81,6 +84,6 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
         dangling = dangling or 0.0
         ranks.unpersist()
         ranks = new.drop("old")
-        if delta is not None and delta < tol:
-            break
-    return ranks.select("node", "r")
+        if delta is None or delta < tol:
+            return ranks.select("node", "r")
+    raise RuntimeError(f"ranks still change by {delta} after {max_rounds} rounds")
