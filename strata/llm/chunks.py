@@ -16,7 +16,7 @@ import pyarrow as pa
 
 from strata.llm import words as W
 
-MAX_KNOWN = 600_000  # chunks a worker remembers, about 120 MB; beyond it starts anew
+MAX_KNOWN = 250_000  # chunks a worker remembers, about 50 MB; beyond it starts anew
 _SPACE_THEN_SPACE = re.compile(r" (?=\s|$)")
 _CUT = re.compile(r" (?=\S)")
 

@@ -29,6 +29,8 @@ along by ``drop_near_duplicates``.
 
 from __future__ import annotations
 
+from itertools import batched
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -101,9 +103,7 @@ def _sketcher(n: int):
 def _set_writer(n: int):
     def run(batches):
         for batch in batches:
-            rows = list(_shingle_sets(batch, n))
-            for i in range(0, len(rows), 1000):
-                some = rows[i:i + 1000]
+            for some in batched(_shingle_sets(batch, n), 500):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([r[0] for r in some], pa.int64()),
                      W.list_column(np.concatenate([r[1] for r in some]).view(np.int64), [len(r[1]) for r in some],

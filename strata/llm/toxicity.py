@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm import words as W
 from strata.sources.feeds import read_table
 
 MAX_LABELLED = 8_000
@@ -96,10 +97,10 @@ def with_evidence(docs: DataFrame, lexicon: Lexicon, text_col: str = "text") ->
 
 
 def _word_contexts(batches):
-    """(word, the word before it, toxic) of labelled texts, each once a batch."""
-    for batch in batches:
+    """(word, the word before it, toxic) of labelled texts, each once a slice."""
+    for part in (part for batch in batches for part in W.slices(batch, batch.column("text"))):
         seen = set()
-        for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
+        for text, toxic in zip(part.column("text").to_pylist(), part.column("toxic").to_pylist()):
             words = "".join(c if c.isalpha() else " " for c in fold(text or "")).split()
             seen.update(zip(words, ["", *words], [toxic] * len(words)))
         columns = list(zip(*seen)) or [(), (), ()]

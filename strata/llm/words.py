@@ -126,7 +126,7 @@ def list_column(values: np.ndarray, lengths: np.ndarray, kind: pa.DataType) -> p
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, kind))
 
 
-def slices(batch: pa.RecordBatch, texts: pa.Array, max_bytes: int = 1 << 22):
+def slices(batch: pa.RecordBatch, texts: pa.Array, max_bytes: int = 1 << 20):
     """The batch in runs of neighbouring rows of at most ``max_bytes`` of text (one row at least),
     which bounds the memory that a step over each run takes."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
