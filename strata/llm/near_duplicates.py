@@ -15,7 +15,8 @@
    Texts of one band that are still in different components may be linked to each
    other, so those pairs are compared too, but only if they can reach the
    threshold: shingles that no other such text holds bound the similarity from
-   above. Heavily edited copies have many of them and drop out here.
+   above. Heavily edited copies have many of them and drop out here, and one text stands
+   in for those of its component that it covers.
 
 No step gathers a group in one task: groups are reduced by aggregates and joined
 back by key, which adaptive execution splits where one key is hot.
@@ -111,17 +112,25 @@ def _set_writer(n: int):
     return run
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets have a Jaccard similarity of ``percent`` or more."""
-    common = F.size(F.array_intersect("set_a", "set_b"))
+def _with_common(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` of ids (a, b) with the sizes of their full sets and ``common``, of the intersection."""
     return (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
                  .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b")
-                 .where(100 * common >= percent * (F.size("set_a") + F.size("set_b") - common))
-                 .select("a", "b"))
+                 .withColumns({"common": F.size(F.array_intersect("set_a", "set_b")),
+                               "n_a": F.size("set_a"), "n_b": F.size("set_b")}).drop("set_a", "set_b"))
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full sets have a Jaccard similarity of ``percent`` or more."""
+    return (_with_common(pairs, sets).where(100 * F.col("common") >= percent * (F.col("n_a") + F.col("n_b") - F.col("common")))
+                                     .select("a", "b"))
 
 
 def _remaining_pairs(members: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of one band in different components that could still reach the threshold."""
+    """Pairs of one band in different components that could still reach the threshold.
+
+    Of each component, the text with the most shared shingles stands in for every text that is no smaller and
+    whose shared shingles it holds: whatever is similar enough to that text is so to the stand-in as well."""
     placed = (members.join(components.withColumnRenamed("node", "id"), "id", "left")
                      .withColumn("component", F.coalesce("component", "id")))
     split = (placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
@@ -132,7 +141,16 @@ def _remaining_pairs(members: DataFrame, components: DataFrame, sets: DataFrame,
     alone = (shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts"), F.min("id").alias("id"))
                      .where("texts = 1").groupBy("id").agg(F.count(F.lit(1)).alias("own")))
     able = (open_members.join(alone, "id", "left").withColumn("shared", F.col("n") - F.coalesce("own", F.lit(0)))
-                        .where(100 * F.col("shared") >= percent * F.col("n")))
+                        .where(100 * F.col("shared") >= percent * F.col("n")).checkpoint())
+    best = able.groupBy("component").agg(F.max(F.struct("shared", (-F.col("n")).alias("less"), "id")).alias("best"))
+    led = (able.select("component", "id", "n", "shared").distinct().join(best, "component")
+               .where((F.col("id") != F.col("best.id")) & (F.col("n") >= -F.col("best.less"))))
+    covered = (_with_common(led.select(F.col("id").alias("a"), F.col("best.id").alias("b"), "shared", "best"), sets)
+               .where("common = shared").select(F.col("a").alias("id"), "best"))
+    able = (able.join(covered, "id", "left")
+                .select("band", "component", F.coalesce("best.id", "id").alias("id"),
+                        F.coalesce(-F.col("best.less"), "n").alias("n"), F.coalesce("best.shared", "shared").alias("shared"))
+                .distinct())
     a, b = able.alias("a"), able.alias("b")
     common = F.least("a.shared", "b.shared")
     return (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.id") < F.col("b.id"))
