@@ -29,32 +29,16 @@ def insert_missing(base: DataFrame, incoming: DataFrame, keys: Sequence[str]) ->
     return base.unionByName(new_rows.select(*base.columns))
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of a plan, the figure its own broadcast
-    decisions use (an upper bound without column statistics)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def broadcast_limit(df: DataFrame) -> int:
-    """The session's broadcast threshold in bytes (-1 when broadcasts are off)."""
-    return int(df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold())
-
-
 def upsert(old: DataFrame, new: DataFrame, keys: Sequence[str],
-           columns: Sequence[str] | None = None, strategy: str = "auto") -> DataFrame:
+           columns: Sequence[str] | None = None, strategy: str = "shuffle") -> DataFrame:
     """Column-wise upsert: one row per key of either side; each column takes
     the new value when it is not NULL, else the old one.
 
-    ``strategy='shuffle'`` is one full outer join on null-safe keys (both
-    sides shuffled). ``'broadcast'`` broadcasts the new keys: old rows they
-    do not touch pass through a broadcast anti-join without moving, and only
-    the touched old rows meet the new ones in the full outer join.
-    ``'auto'`` takes the broadcast form when Catalyst's size estimate of the
-    new keys is under the session's broadcast threshold, else the shuffle."""
-    if strategy == "auto":
-        limit = broadcast_limit(new)
-        small = limit > 0 and estimated_bytes(new.select(*keys)) <= limit
-        strategy = "broadcast" if small else "shuffle"
+    ``strategy='shuffle'`` is one full outer join on null-safe keys, which
+    adaptive execution may still turn into a better one. ``'broadcast'`` is for
+    callers who know that the new keys are few: old rows they do not touch
+    pass through a broadcast anti-join without moving, and only the touched
+    old rows meet the new ones in the full outer join."""
     if strategy == "broadcast":
         new_keys = F.broadcast(new.select(*keys))
         touched = old.join(new_keys, _null_safe_on(old, new_keys, keys), "left_semi")
@@ -62,7 +46,7 @@ def upsert(old: DataFrame, new: DataFrame, keys: Sequence[str],
         merged = upsert(touched, new, keys, columns, strategy="shuffle")
         return untouched.select(*merged.columns).unionByName(merged)
     if strategy != "shuffle":
-        raise ValueError("strategy must be 'auto', 'shuffle' or 'broadcast'")
+        raise ValueError("strategy must be 'shuffle' or 'broadcast'")
     columns = [c for c in (columns or old.columns) if c not in keys]
     o, n = old.alias("o"), new.alias("n")
     joined = o.join(n, _null_safe_on(o, n, keys), "full")

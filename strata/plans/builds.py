@@ -17,7 +17,10 @@ grows across steps and an executor loss only recomputes the current step.
 
 from __future__ import annotations
 
+import functools
 import json
+import re
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -39,9 +42,9 @@ PATCHED = ["playlist_name", "collaborative"]
 
 # --- initial load and incremental update ----------------------------------------
 
-def publish_gold(lake: Lake, wide: bool = False) -> None:
+def publish_gold(lake: Lake, wide: bool = False, snapshots: dict[str, int] | None = None) -> None:
     """Gold summary and listing from the stored silver tables."""
-    s = {t: lake.read("silver", t) for t in SILVER_TABLES}
+    s = {t: lake.read("silver", t, (snapshots or {}).get(t)) for t in SILVER_TABLES}
     if wide:
         summary = gold.build_gold_playlist_info(s["playlist_info"], s["playlist_tracks"],
                                                 count_repeats=True)
@@ -144,8 +147,10 @@ def incremental_update(spark: SparkSession, base_dir: str, d: int = 2,
 
 @dataclass(frozen=True)
 class Step:
-    kind: str  # "delivery" or "fixes"
-    batch: int
+    kind: str  # "delivery", "fixes" or "rename"
+    batch: int = 0
+    playlist_id: int | None = None  # of a rename
+    playlist_name: str | None = None
 
 
 def default_steps(batches: Sequence[int]) -> list[Step]:
@@ -160,21 +165,30 @@ def _steps_dir(lake: Lake) -> str:
     return f"{lake.root.rstrip('/')}/_steps"
 
 
-def completed_steps(lake: Lake) -> dict[int, dict]:
-    """Manifests of completed steps: step number -> table snapshot numbers."""
+def _manifests(lake: Lake, kind: str) -> dict[int, dict]:
+    """Complete manifests of one kind by number. A manifest whose write was stopped is skipped."""
     out = {}
     for name in child_dirs(lake.spark, _steps_dir(lake)):
-        if name.startswith("step=") and is_complete(lake.spark, f"{_steps_dir(lake)}/{name}"):
-            n = int(name.split("=", 1)[1])
+        found = re.fullmatch(rf"{kind}=(\d+)(-\w+)?", name)
+        if found and is_complete(lake.spark, f"{_steps_dir(lake)}/{name}"):
             rows = lake.spark.read.text(f"{_steps_dir(lake)}/{name}").collect()
-            out[n] = json.loads(rows[0][0])
+            out[int(found[1])] = json.loads(rows[0][0])
     return out
 
 
+def _write_manifest(lake: Lake, kind: str, n: int, doc: dict) -> None:
+    """Each attempt has a folder of its own, so one that was stopped is never in the way."""
+    lake.spark.createDataFrame([(json.dumps(doc),)], "value string").coalesce(1) \
+        .write.mode("errorifexists").text(f"{_steps_dir(lake)}/{kind}={n}-{uuid.uuid4().hex}")
+
+
+def completed_steps(lake: Lake) -> dict[int, dict]:
+    """Manifests of completed steps: step number -> table snapshot numbers."""
+    return _manifests(lake, "step")
+
+
 def _record_step(lake: Lake, n: int, step: Step, snapshots: dict[str, int]) -> None:
-    doc = json.dumps({"step": n, "kind": step.kind, "batch": step.batch, "tables": snapshots})
-    lake.spark.createDataFrame([(doc,)], "value string").coalesce(1) \
-        .write.mode("errorifexists").text(f"{_steps_dir(lake)}/step={n}")
+    _write_manifest(lake, "step", n, {"step": n, "kind": step.kind, "batch": step.batch, "tables": snapshots})
 
 
 def build_versioned(lake: Lake, playlist_feed: DataFrame, entry_feed: DataFrame,
@@ -187,8 +201,9 @@ def build_versioned(lake: Lake, playlist_feed: DataFrame, entry_feed: DataFrame,
     snapshot and the step's manifest (the snapshot of every table) is
     written last; a step without a manifest is redone from the previous
     manifest, and snapshots it left behind are ignored. Gold (the summary
-    counting repeated songs, and the wide listing) is published once, after
-    the last step. ``max_steps`` stops the run early (to be resumed later);
+    counting repeated songs, and the wide listing) is published after the
+    last step, with a manifest naming the silver snapshots it was built from;
+    it is built again unless both of its tables stem from the newest ones. ``max_steps`` stops the run early (to be resumed later);
     ``before_publish`` may wrap each table written. Returns True when the
     build is complete."""
     done = completed_steps(lake)
@@ -212,6 +227,10 @@ def build_versioned(lake: Lake, playlist_feed: DataFrame, entry_feed: DataFrame,
                 changed = {}
             else:
                 changed = merged_silver(current, None, None, step_fixes, wide=True)
+        elif step.kind == "rename":
+            changed = {"playlist_info": merge.update_where(
+                current["playlist_info"], F.col("playlist_id") == F.lit(step.playlist_id),
+                {"playlist_name": step.playlist_name})} if current else {}
         else:
             raise ValueError(f"unknown step kind {step.kind!r}")
         if before_publish is not None:
@@ -219,8 +238,10 @@ def build_versioned(lake: Lake, playlist_feed: DataFrame, entry_feed: DataFrame,
         snapshots.update(lake.publish_many("silver", changed))
         _record_step(lake, n, step, snapshots)
         ran += 1
-    if lake.latest("gold", "playlist_info") is None or ran > 0:
-        publish_gold(lake, wide=True)
+    built = _manifests(lake, "gold")
+    if not built or built[max(built)]["silver"] != snapshots:
+        publish_gold(lake, wide=True, snapshots=snapshots)
+        _write_manifest(lake, "gold", max(built, default=0) + 1, {"silver": snapshots})
     return True
 
 
@@ -235,6 +256,22 @@ def versioned_lake_build(spark: SparkSession, base_dir: str, root: str | None =
     return lake.read("gold", "playlist_info")
 
 
+def build_with_direct_update(spark: SparkSession, base_dir: str, playlist_id: int | None = None,
+                             name: str = "Updated Playlist Name", root: str | None = None) -> DataFrame:
+    """Build the versioned lake with one playlist renamed between deliveries 2 and 3, as a step of its own, and
+    return the playlists as they stood after each step. By default the smallest id of both deliveries is renamed."""
+    lake = Lake(spark, root or new_work_path(spark, "renamed"))
+    playlists, entries = feeds.playlist_feed(spark, base_dir), feeds.entry_feed(spark, base_dir)
+    if playlist_id is None:
+        playlist_id = playlists.where("batch <= 2").agg(F.min("pid")).first()[0]
+    steps = [Step("delivery", 1), Step("delivery", 2), Step("rename", 0, playlist_id, name), Step("delivery", 3)]
+    build_versioned(lake, playlists, entries, feeds.playlist_fixes(spark, base_dir), steps)
+    states = [lake.read("silver", "playlist_info", done["tables"]["playlist_info"]).select(
+                  F.lit(n).alias("step"), "playlist_id", "playlist_name", "description", "collaborative")
+              for n, done in sorted(completed_steps(lake).items())]
+    return functools.reduce(DataFrame.unionByName, states)
+
+
 def replay_latest_delivery(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Build the versioned lake, apply its newest delivery a second time to
     the state recorded right after that delivery's step, and report per

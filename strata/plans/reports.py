@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -97,25 +97,17 @@ def inspect_lake(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     first), as JSON objects; a table that cannot be read gives one error row
     and the others are still sampled."""
     lake = Lake(spark, root)
-    parts = []
+    rows = []
     for layer, table, keys in LAKE_TABLES:
         try:
             df = lake.read(layer, table)
+            top = (df.orderBy(*[F.col(k).asc_nulls_first() for k in keys]).limit(n)
+                     .select(F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"})))
+            # The n rows are read here, so that a damaged data file shows in this table only.
+            rows += [(layer, table, i, "ok", r[0]) for i, r in enumerate(top.collect(), start=1)]
         except Exception:  # a missing or unreadable table is reported, not raised
-            parts.append(spark.createDataFrame([(layer, table, 0, "error", None)], _SAMPLE_SCHEMA))
-            continue
-        order = [F.col(k).asc_nulls_first() for k in keys]
-        top = df.orderBy(*order).limit(n)
-        ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-        parts.append(ranked.select(
-            F.lit(layer).alias("layer"), F.lit(table).alias("table_name"),
-            F.col("rank").cast("int").alias("rank"), F.lit("ok").alias("status"),
-            F.to_json(F.struct(*[F.col(c) for c in df.columns]),
-                      {"ignoreNullFields": "false"}).alias("row_json")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            rows.append((layer, table, 0, "error", None))
+    return spark.createDataFrame(rows, _SAMPLE_SCHEMA)
 
 
 # --- format conversion ------------------------------------------------------------------

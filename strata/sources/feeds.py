@@ -1,8 +1,8 @@
 """Reading the raw input tables.
 
-Each table is one Parquet dataset under a base directory. Reads declare
-nothing beyond Parquet's own schema; selecting one delivery is a filter on
-``batch`` that Catalyst pushes into the Parquet scan.
+Each table is one Parquet dataset under a base directory, read under its
+declared schema. Selecting one delivery is a filter on ``batch`` that Catalyst
+pushes into the Parquet scan.
 """
 
 from __future__ import annotations
@@ -26,12 +26,10 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one input table, projected to its declared columns."""
-    df = spark.read.parquet(table_path(base_dir, name))
+    """Read one input table under its declared schema, if it has one."""
     schema = _SCHEMAS.get(name)
-    if schema is None:
-        return df
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(base_dir, name))
 
 
 def playlist_feed(spark: SparkSession, base_dir: str) -> DataFrame:

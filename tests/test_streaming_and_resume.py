@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from strata import schemas as S
@@ -127,3 +128,52 @@ def test_versioned_build_resumes_after_stops(spark):
     # Earlier snapshots stay readable: the first playlist state is delivery 1 alone.
     first = {r.playlist_id: r.playlist_name for r in lake.read("silver", "playlist_info", 1).collect()}
     assert first == {1: "one", 2: "two", None: "nobody"}
+
+
+def _half_written(spark, path):
+    """A folder as a stopped write leaves it: data, but no success marker."""
+    spark.range(1).select(F.lit("{}").alias("value")).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").text(path)
+
+
+def test_build_resumes_after_a_stop_in_its_own_records(spark, monkeypatch):
+    pf, ef, fixes = _build_inputs(spark)
+    steps = builds.default_steps([1, 2])
+    lake = Lake(spark, new_work_path(spark, "test-build"))
+    assert not builds.build_versioned(lake, pf, ef, fixes, steps, max_steps=2)
+    _half_written(spark, f"{lake.root}/_steps/step=3-stopped")
+    whole = lake.publish_many
+
+    def stop_before_listing(layer, tables, fmt=None):
+        if layer == "gold":
+            whole(layer, {"playlist_info": tables["playlist_info"]}, fmt)
+            raise RuntimeError("made-up stop")
+        return whole(layer, tables, fmt)
+
+    monkeypatch.setattr(lake, "publish_many", stop_before_listing)
+    with pytest.raises(RuntimeError, match="made-up stop"):
+        builds.build_versioned(lake, pf, ef, fixes, steps)
+    monkeypatch.undo()
+    assert not lake.exists("gold", "playlist_tracks")
+    assert builds.build_versioned(lake, pf, ef, fixes, steps)
+    assert lake.exists("gold", "playlist_tracks")
+    # Two more steps: gold follows the newest silver tables, and a further run changes nothing.
+    longer = builds.default_steps([1, 2, 3])
+    assert builds.build_versioned(lake, pf, ef, fixes, longer)
+    latest = lake.latest("gold", "playlist_info")
+    assert builds.build_versioned(lake, pf, ef, fixes, longer) and lake.latest("gold", "playlist_info") == latest
+    straight = Lake(spark, new_work_path(spark, "test-build"))
+    builds.build_versioned(straight, pf, ef, fixes, longer)
+    for table in ("playlist_info", "playlist_tracks"):
+        assert _bag(lake.read("gold", table)) == _bag(straight.read("gold", table))
+
+
+def test_rename_is_a_step_of_the_build(spark):
+    pf, ef, fixes = _build_inputs(spark)
+    steps = [builds.Step("delivery", 1), builds.Step("rename", 0, 2, "new"), builds.Step("rename", 0, 99, "nobody's")]
+    lake = Lake(spark, new_work_path(spark, "test-build"))
+    assert builds.build_versioned(lake, pf, ef, fixes, steps)
+    names = [{r.playlist_id: r.playlist_name for r in
+              lake.read("silver", "playlist_info", done["tables"]["playlist_info"]).collect()}
+             for _, done in sorted(builds.completed_steps(lake).items())]
+    assert names == [{1: "one", 2: "two", None: "nobody"}, *[{1: "one", 2: "new", None: "nobody"}] * 2]
