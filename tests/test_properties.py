@@ -125,9 +125,9 @@ def test_upsert_strategies_agree(spark, old, new):
     assert _bag(broadcast) == _bag(shuffled)
 
 
-def test_upsert_broadcast_form_keeps_old_rows_in_place(spark, data_root):
+def test_upsert_leaves_the_join_to_the_optimizer(spark, data_root):
     from strata.plans import maintain as m
     base = os.path.join(data_root, "sf0.001")
     df = m.upsert_entries(spark, base)
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastExchange" in plan and "LeftAnti" in plan
+    assert "FullOuter" in plan and "BroadcastExchange" not in plan and "LeftAnti" not in plan
