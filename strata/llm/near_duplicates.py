@@ -14,9 +14,10 @@
    compared with the band's smallest id, on full sets. The links give components.
    Texts of one band that are still in different components may be linked to each
    other, so those pairs are compared too, but only if they can reach the
-   threshold: shingles that no other such text holds bound the similarity from
-   above. Heavily edited copies have many of them and drop out here, and one text stands
-   in for those of its component that it covers.
+   threshold. First each is compared with the band's least edited text, which links most
+   of a group of edited copies. For the rest, shingles that no other such text holds and
+   parity marks of the sets bound the similarity of a pair from above, closely enough that
+   few pairs below the threshold are left to verify.
 
 No step gathers a group in one task: groups are reduced by aggregates and joined
 back by key, which adaptive execution splits where one key is hot.
@@ -34,7 +35,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import words as W
@@ -44,6 +45,7 @@ from strata.sources.lake import shared_dir
 
 BINS = 128
 BAND = 4
+MARKS = 8  # 64-bit words of a set's parity marks; more of them tighten the bound on a difference
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _ROUND = W.mix(np.arange(1, 2 * BINS + 1, dtype=np.uint64))
 _PLACE = _ROUND[:BINS // BAND, None]
@@ -81,6 +83,13 @@ def _shingle_sets(batch: pa.RecordBatch, n: int):
             yield doc, np.unique(W.hashed_ngrams(hashes[bounds[i]:bounds[i + 1]], n))
 
 
+def parity_marks(shingles: np.ndarray) -> np.ndarray:
+    """``MARKS`` words of bits; a shingle flips the bit that its hash names. Two sets differ in at least
+    as many shingles as their marks differ in bits."""
+    odd = np.bincount((shingles % np.uint64(64 * MARKS)).astype(np.int64), minlength=64 * MARKS) % 2 == 1
+    return np.packbits(odd).view(np.int64)
+
+
 def _sketcher(n: int):
     def run(batches):
         for batch in batches:
@@ -108,55 +117,68 @@ def _set_writer(n: int):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([r[0] for r in some], pa.int64()),
                      W.list_column(np.concatenate([r[1] for r in some]).view(np.int64), [len(r[1]) for r in some],
-                                   pa.int64())], ["id", "shingles"])
+                                   pa.int64()),
+                     W.list_column(np.concatenate([parity_marks(r[1]) for r in some]), [MARKS] * len(some), pa.int64())],
+                    ["id", "shingles", "marks"])
     return run
 
 
-def _with_common(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs`` of ids (a, b) with the sizes of their full sets and ``common``, of the intersection."""
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs of ids (a, b) whose full sets have a Jaccard similarity of ``percent`` or more."""
+    common = F.size(F.array_intersect("set_a", "set_b"))
     return (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
                  .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b")
-                 .withColumns({"common": F.size(F.array_intersect("set_a", "set_b")),
-                               "n_a": F.size("set_a"), "n_b": F.size("set_b")}).drop("set_a", "set_b"))
+                 .select("a", "b", common.alias("common"), (F.size("set_a") + F.size("set_b")).alias("both"))
+                 .where(100 * F.col("common") >= percent * (F.col("both") - F.col("common"))).select("a", "b"))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets have a Jaccard similarity of ``percent`` or more."""
-    return (_with_common(pairs, sets).where(100 * F.col("common") >= percent * (F.col("n_a") + F.col("n_b") - F.col("common")))
-                                     .select("a", "b"))
-
+def _placed(members: DataFrame, components: DataFrame) -> DataFrame:
+    """``members`` with the current component of each text."""
+    return (members.drop("component").join(components.withColumnRenamed("node", "id"), "id", "left")
+                   .withColumn("component", F.coalesce("component", "id")))
 
-def _remaining_pairs(members: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of one band in different components that could still reach the threshold.
 
-    Of each component, the text with the most shared shingles stands in for every text that is no smaller and
-    whose shared shingles it holds: whatever is similar enough to that text is so to the stand-in as well."""
-    placed = (members.join(components.withColumnRenamed("node", "id"), "id", "left")
-                     .withColumn("component", F.coalesce("component", "id")))
+def _open_members(members: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(band, component, id, n, shared, marks) of the texts that could still be linked to a text of the same band in
+    another component. ``shared`` counts the shingles that another such text holds, so no intersection is larger."""
+    placed = _placed(members, components)
     split = (placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                    .where("low != high").select("band"))
-    open_members = placed.join(split, "band", "left_semi").checkpoint()
-    shingles = (sets.join(open_members.select("id").distinct(), "id", "left_semi")
-                    .select("id", F.explode("shingles").alias("shingle")))
-    alone = (shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts"), F.min("id").alias("id"))
-                     .where("texts = 1").groupBy("id").agg(F.count(F.lit(1)).alias("own")))
-    able = (open_members.join(alone, "id", "left").withColumn("shared", F.col("n") - F.coalesce("own", F.lit(0)))
-                        .where(100 * F.col("shared") >= percent * F.col("n")).checkpoint())
-    best = able.groupBy("component").agg(F.max(F.struct("shared", (-F.col("n")).alias("less"), "id")).alias("best"))
-    led = (able.select("component", "id", "n", "shared").distinct().join(best, "component")
-               .where((F.col("id") != F.col("best.id")) & (F.col("n") >= -F.col("best.less"))))
-    covered = (_with_common(led.select(F.col("id").alias("a"), F.col("best.id").alias("b"), "shared", "best"), sets)
-               .where("common = shared").select(F.col("a").alias("id"), "best"))
-    able = (able.join(covered, "id", "left")
-                .select("band", "component", F.coalesce("best.id", "id").alias("id"),
-                        F.coalesce(-F.col("best.less"), "n").alias("n"), F.coalesce("best.shared", "shared").alias("shared"))
-                .distinct())
-    a, b = able.alias("a"), able.alias("b")
-    common = F.least("a.shared", "b.shared")
-    return (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.id") < F.col("b.id"))
-                   & (F.col("a.component") != F.col("b.component"))
-                   & (100 * common >= percent * (F.col("a.n") + F.col("b.n") - common)))
-             .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct())
+    found = placed.join(split, "band", "left_semi").checkpoint()
+    held = sets.join(found.select("id").distinct(), "id", "left_semi")
+    alone = (held.select("id", F.explode("shingles").alias("shingle"))
+                 .groupBy("shingle").agg(F.count(F.lit(1)).alias("texts"), F.min("id").alias("id")).where("texts = 1")
+                 .groupBy("id").agg(F.count(F.lit(1)).alias("own")))
+    able = held.join(alone, "id", "left").select(
+        "id", "marks", (F.size("shingles") - F.coalesce("own", F.lit(0))).alias("shared"))
+    return (found.join(able, "id").where(100 * F.col("shared") >= percent * F.col("n"))
+                 .select("band", "component", "id", "n", "shared", "marks").checkpoint())
+
+
+def _can_link(a: str, b: str, percent: int) -> Column:
+    """Whether two open texts in different components can reach the threshold: their intersection is no larger than
+    what either shares, and their difference no smaller than that of their marks."""
+    common, both = F.least(f"{a}.shared", f"{b}.shared"), F.col(f"{a}.n") + F.col(f"{b}.n")
+    apart = sum((F.bit_count(F.get(f"{a}.marks", F.lit(i)).bitwiseXOR(F.get(f"{b}.marks", F.lit(i))))
+                 for i in range(MARKS)), start=F.lit(0))
+    return ((F.col(f"{a}.component") != F.col(f"{b}.component")) & (100 * common >= percent * (both - common))
+            & ((100 + percent) * apart <= (100 - percent) * both))
+
+
+def _central_pairs(able: DataFrame, percent: int) -> DataFrame:
+    """Pairs of each open text with the central one of its band: the one with the most shared shingles and the fewest
+    of its own. In a group of edited copies that is the least edited, which links to the most others."""
+    central = able.groupBy("band").agg(F.max(F.struct(
+        (2 * F.col("shared") - F.col("n")).alias("weight"), "id", "n", "shared", "component", "marks")).alias("c"))
+    return (able.alias("x").join(central.select("band", "c.*").alias("c"), "band").where(_can_link("x", "c", percent))
+                .select(F.col("c.id").alias("a"), F.col("x.id").alias("b")).distinct())
+
+
+def _remaining_pairs(able: DataFrame, percent: int) -> DataFrame:
+    """All pairs of open texts of one band in different components that can reach the threshold."""
+    return (able.alias("a").join(able.alias("b"), (F.col("a.band") == F.col("b.band")) & (F.col("a.id") < F.col("b.id"))
+                                 & _can_link("a", "b", percent))
+                .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct())
 
 
 def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -174,13 +196,15 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, percent:
                   .where("hub != last").select("band", "hub"))
     members = banded.join(hubs, "band").checkpoint()
     sets = (docs.join(members.select("id").distinct(), "id", "left_semi")
-                .mapInArrow(_set_writer(shingle_words), "id long, shingles array<long>")
+                .mapInArrow(_set_writer(shingle_words), "id long, shingles array<long>, marks array<long>")
                 .dropDuplicates(["id"]).checkpoint())
     links = _verified(members.where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(),
                       sets, percent).checkpoint()
     first = connected_components(links, "a", "b").checkpoint()
-    more = _verified(_remaining_pairs(members.select("id", "n", "band"), first, sets, percent), sets, percent)
-    links = links.unionByName(more).checkpoint()
+    able = _open_members(members.select("id", "n", "band"), first, sets, percent)
+    links = links.unionByName(_verified(_central_pairs(able, percent), sets, percent)).checkpoint()
+    able = _placed(able, connected_components(links, "a", "b")).checkpoint()
+    links = links.unionByName(_verified(_remaining_pairs(able, percent), sets, percent)).checkpoint()
     last = connected_components(links, "a", "b")
     return (texts.join(classes, ["key_a", "key_b", "n"], "left")
                  .join(last.withColumnRenamed("node", "first"), "first", "left")

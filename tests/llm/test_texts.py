@@ -138,3 +138,14 @@ def test_license_names_and_notices(spark, odd_docs):
     spans = [(r.row, r.label, r.first) for r in license_scan.find_notices(docs).collect()]
     assert spans == [(1, "mit", 9)]
     assert license_scan.find_notices(odd_docs.withColumnRenamed("doc_id", "row")).count() == 0
+
+
+def test_parity_marks_never_overstate_a_difference():
+    rng = np.random.default_rng(5)
+    for size, changed in ((1, 1), (40, 3), (150, 30), (5000, 900)):
+        a = np.unique(rng.integers(0, 2**63, size, dtype=np.uint64))
+        b = np.unique(np.concatenate((a[changed:], rng.integers(0, 2**63, changed, dtype=np.uint64))))
+        apart = sum(int(x).bit_count() for x in (near_duplicates.parity_marks(a)
+                                                 ^ near_duplicates.parity_marks(b)).view(np.uint64))
+        assert apart <= len(np.setxor1d(a, b))
+        assert not (near_duplicates.parity_marks(a) ^ near_duplicates.parity_marks(a[::-1])).any()
