@@ -17,7 +17,8 @@
    threshold. First each is compared with the band's least edited text, which links most
    of a group of edited copies. For the rest, shingles that no other such text holds and
    parity marks of the sets bound the similarity of a pair from above, closely enough that
-   few pairs below the threshold are left to verify.
+   few pairs below the threshold are left to verify. The bounds are still
+   checked for each pair of such texts in a band, which costs time, not rows.
 
 No step gathers a group in one task: groups are reduced by aggregates and joined
 back by key, which adaptive execution splits where one key is hot.
