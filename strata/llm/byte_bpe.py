@@ -45,10 +45,11 @@ class BytePairs:
         self.pattern = regex.compile(pattern)
         self.token_of = dict(zip(self.ranks.values(), self.ranks))
         self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], dtype=np.int64)
-        pairs = sorted((self.ranks[token[:i]] << 32 | self.ranks[token[i:]], rank)
-                       for token, rank in self.ranks.items() for i in range(1, len(token))
-                       if token[:i] in self.ranks and token[i:] in self.ranks)
-        self.pairs, self.merged = np.array(pairs, dtype=np.int64).reshape(-1, 2).T.copy()
+        pairs = np.fromiter((value for token, rank in self.ranks.items() for i in range(1, len(token))
+                             if token[:i] in self.ranks and token[i:] in self.ranks
+                             for value in (self.ranks[token[:i]] << 32 | self.ranks[token[i:]], rank)), np.int64)
+        pairs = pairs.reshape(-1, 2)
+        self.pairs, self.merged = pairs[np.argsort(pairs[:, 0])].T.copy()
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair of ids, ``_NONE`` where it has none; an id below zero is no token."""
@@ -114,6 +115,23 @@ class BytePairs:
                 known.update(zip(pieces[i:i + some], self.merge(pieces[i:i + some], width)))
         return [b"".join(map(known.__getitem__, pieces)) for pieces in split]
 
+    def decode(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self.token_of.__getitem__, ids.tolist()))
+
+
+class VerifiedEncoder:
+    """Encodes texts, and fails if the ids of one don't decode to it."""
+
+    def __init__(self, pairs: BytePairs, encoder: ChunkEncoder):
+        self.pairs, self.encoder = pairs, encoder
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        found = self.encoder.encode(texts)
+        for text, ids in zip(texts, found):
+            if self.pairs.decode(np.frombuffer(ids, np.int32)) != (text or "").encode():
+                raise ValueError("token ids do not decode to their text")
+        return found
+
 
 @lru_cache(maxsize=2)
 def _vocabulary(rank_file: bytes) -> tuple[BytePairs, ChunkEncoder]:
@@ -128,12 +146,18 @@ def read_ranks(folder: str | None = None, name: str = RANKS) -> bytes:
         return file.read()
 
 
-def encode_documents(docs: DataFrame, rank_file: bytes, text_col: str = "text") -> DataFrame:
-    """``docs`` with the text replaced by its token ids, ``tokens``."""
+def encode_documents(docs: DataFrame, rank_file: bytes, text_col: str = "text", verify: bool = False) -> DataFrame:
+    """``docs`` with the text replaced by its token ids, ``tokens``. ``verify`` also decodes them, in the worker
+    that made them, and stops the job if a text does not come back."""
     shared = docs.sparkSession.sparkContext.broadcast(rank_file)  # one vocabulary, a few MB at most
     schema = ", ".join(f"`{'tokens' if n == text_col else n}` {'array<int>' if n == text_col else kind}"
                        for n, kind in docs.dtypes)
-    return docs.mapInArrow(lambda batches: with_tokens(batches, _vocabulary(shared.value)[1], text_col), schema)
+
+    def encode(batches):
+        pairs, encoder = _vocabulary(shared.value)
+        return with_tokens(batches, VerifiedEncoder(pairs, encoder) if verify else encoder, text_col)
+
+    return docs.mapInArrow(encode, schema)
 
 
 def decode_tokens(tokens: Column, spark: SparkSession, rank_file: bytes) -> Column:
@@ -142,9 +166,9 @@ def decode_tokens(tokens: Column, spark: SparkSession, rank_file: bytes) -> Colu
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        token = _vocabulary(shared.value)[0].token_of.__getitem__
+        pairs = _vocabulary(shared.value)[0]
         values, ends = ids.values.to_numpy(), ids.offsets.to_pylist()
-        return pa.array([b"".join(map(token, values[a:b].tolist())) for a, b in zip(ends, ends[1:])], pa.binary())
+        return pa.array([pairs.decode(values[a:b]) for a, b in zip(ends, ends[1:])], pa.binary())
 
     return decode(tokens)
 
