@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.sources.feeds import read_table
@@ -65,9 +65,9 @@ def log_ratios(trusted: DataFrame, raw: DataFrame, text_col: str = "text") -> li
             .unionByName(spark.range(BUCKETS).select(F.col("id").alias("bucket"), F.lit(0).alias("raw"),
                                                      F.lit(0).alias("good"))))
     counts = both.groupBy("bucket").agg((F.sum("raw") + 1).alias("raw"), (F.sum("good") + 1).alias("good"))
-    total = counts.agg(F.sum("raw").alias("all_raw"), F.sum("good").alias("all_good"))
-    ratio = F.log(F.col("good") / F.col("all_good")) - F.log(F.col("raw") / F.col("all_raw"))
-    rows = counts.crossJoin(total).select("bucket", F.round(ratio, 6).alias("ratio")).collect()
+    every = Window.partitionBy(F.lit(1))  # one row a bucket
+    ratio = F.log(F.col("good") / F.sum("good").over(every)) - F.log(F.col("raw") / F.sum("raw").over(every))
+    rows = counts.select("bucket", F.round(ratio, 6).alias("ratio")).collect()
     return [r.ratio for r in sorted(rows)]
 
 

@@ -40,6 +40,8 @@ def test_bpe_equals_the_reference_tokenizer_and_decodes(spark, odd_docs):
     assert [np.frombuffer(g, np.int32).tolist() for g in got] == [reference.encode_ordinary(t) for t in texts]
     encoded = byte_bpe.encode_documents(odd_docs, ranks)
     assert encoded.columns == ["doc_id", "tokens", "source", "lang", "n", "band", "size"]
+    verified = byte_bpe.encode_documents(odd_docs, ranks, verify=True)
+    assert verified.exceptAll(encoded).isEmpty() and encoded.exceptAll(verified).isEmpty()
     decoded = encoded.select("doc_id", byte_bpe.decode_tokens(F.col("tokens"), spark, ranks).alias("b")).distinct()
     assert {r.doc_id: bytes(r.b).decode() for r in decoded.collect()} == \
         {r.doc_id: r.text or "" for r in odd_docs.collect()}
