@@ -39,13 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document as token ids; one whose ids don't decode to its text stops the job."""
-    ranks = byte_bpe.read_ranks()
-    encoded = byte_bpe.encode_documents(docs.select("doc_id", "source", "lang", F.crc32("text").alias("crc"), "text"),
-                                        ranks)
-    decoded = F.crc32(byte_bpe.decode_tokens(F.col("tokens"), spark, ranks))
-    checked = F.when(F.coalesce("crc", F.lit(0)) == decoded, F.col("tokens")).otherwise(
-        F.raise_error(F.lit("token ids do not decode to their text")).cast("array<int>"))
-    return encoded.select("doc_id", "source", "lang", F.size("tokens").alias("n_tokens"), checked.alias("tokens"))
+    encoded = byte_bpe.encode_documents(docs.select("doc_id", "source", "lang", "text"), byte_bpe.read_ranks(), verify=True)
+    return encoded.select("doc_id", "source", "lang", F.size("tokens").alias("n_tokens"), "tokens")
 
 
 STAGES = [
