@@ -5,7 +5,12 @@ of known notices. A match of document position p with notice position t votes fo
 diagonal ``p - t``. A copied notice puts all its votes on one diagonal, or on a few
 neighbouring ones where words were added or left out, so neighbouring diagonals are
 merged. A merged span counts once the share of the notice's words that its matching
-windows cover reaches ``MIN_COVER``; equal windows mean equal words.
+windows cover reaches ``MIN_COVER``; equal windows mean equal words. The notices of the
+Creative Commons licenses differ in single words, so each of them must be covered whole.
+
+Beside the notices, every paragraph of each license is looked for by itself, so a text
+that quotes only conditions, grants or the warranty clause is found too. The Creative
+Commons licenses share most of their paragraphs, which have the label ``cc``.
 
 The notices are a short fixed table, so it is broadcast, and only matching windows are
 shuffled. Beside the votes, the places where a license's name stands are listed exactly.
@@ -16,6 +21,9 @@ are reported one by one. A notice that stands in a text twice is reported as two
 
 from __future__ import annotations
 
+from itertools import product
+from pkgutil import get_data
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -45,19 +53,52 @@ NOTICES = (
             "provided that the following conditions are met"),
 )
 
+#: The elements of each Creative Commons license, by label, and the ways to write them out.
+CREATIVE_COMMONS = {"cc-by": "", "cc-by-sa": "sa", "cc-by-nc": "nc", "cc-by-nd": "nd",
+                    "cc-by-nc-sa": "nc sa", "cc-by-nc-nd": "nc nd"}
+ELEMENTS = {"sa": ("ShareAlike", "Share Alike"), "nc": ("NonCommercial", "Non-Commercial"),
+            "nd": ("NoDerivatives", "NoDerivs", "No Derivatives", "No Derivs")}
+VERSIONS = ("1.0", "2.0", "2.1", "2.5", "3.0", "4.0")
+
+
+def creative_commons_notices() -> list[tuple[str, str]]:
+    """(label, text) of the ways to name each Creative Commons license: in short, in full and by its address."""
+    out = []
+    for label, elements in CREATIVE_COMMONS.items():
+        short = label.removeprefix("cc-")
+        full = [" ".join(("Attribution", *parts)) for parts in product(*(ELEMENTS[e] for e in elements.split()))]
+        for end in (*VERSIONS, "license", "licence"):
+            out += [(label, f"Creative Commons {name} {end}") for name in (*full, short)]
+        out += [(label, f"{start} {short} {version}") for version in VERSIONS
+                for start in ("CC", "creativecommons.org/licenses/")]
+        out += [(label, f"under {article} CC {short} {word}") for article in ("a", "the") for word in ("license", "licence")]
+    return out
+
+
+def license_paragraphs() -> list[tuple[str, str]]:
+    """(label, text) of the paragraphs of each license; headings are left out, as other texts have them too."""
+    lines = get_data(__package__, "license_paragraphs.tsv").decode().splitlines()
+    return [tuple(line.split("\t")) for line in lines]
+
+
+def all_notices() -> list[tuple[str, str, float]]:
+    """(label, text, least cover) of everything that is looked for."""
+    return ([(label, text, MIN_COVER) for label, text in (*NOTICES, *license_paragraphs())]
+            + [(label, text, 1.0) for label, text in creative_commons_notices()])
+
 
 def _hashes(text: str) -> np.ndarray:
     return W.hashed_words(pa.array([text]), W.NOT_ALPHANUMERIC)[0]
 
 
-def notice_windows(spark: SparkSession, notices=NOTICES) -> DataFrame:
-    """(gram, notice, label, at, words): each window of each notice."""
+def notice_windows(spark: SparkSession, notices=None) -> DataFrame:
+    """(gram, notice, label, at, words, least): each window of each notice, by default of ``all_notices``."""
     rows = []
-    for i, (label, text) in enumerate(notices):
+    for i, (label, text, least) in enumerate(notices or all_notices()):
         found = _hashes(text)
-        rows += [(int(g), i, label, at, len(found))
+        rows += [(int(g), i, label, at, len(found), least)
                  for at, g in enumerate(W.hashed_ngrams(found, GRAM).view(np.int64).tolist())]
-    return spark.createDataFrame(rows, "gram long, notice int, label string, at int, words int")
+    return spark.createDataFrame(rows, "gram long, notice int, label string, at int, words int, least double")
 
 
 def _windows(batches):
@@ -74,21 +115,21 @@ def _windows(batches):
                 [part.column("row"), W.list_column(grams[inside].view(np.int64), sizes, pa.int64())], ["row", "grams"])
 
 
-def find_notices(docs: DataFrame, notices=NOTICES) -> DataFrame:
+def find_notices(docs: DataFrame, notices=None) -> DataFrame:
     """(row, label, first, last, cover): spans of ``docs(row, text)`` that hold a notice, as word positions."""
-    known = F.broadcast(notice_windows(docs.sparkSession, notices))  # a fixed table of some hundred rows
+    known = F.broadcast(notice_windows(docs.sparkSession, notices))  # a fixed table of some ten thousand rows
     votes = (docs.mapInArrow(_windows, "row long, grams array<long>")
                  .select("row", F.posexplode("grams").alias("place", "gram")).join(known, "gram")
-                 .groupBy("row", "notice", "label", "words", (F.col("place") - F.col("at")).alias("diagonal"))
+                 .groupBy("row", "notice", "label", "words", "least", (F.col("place") - F.col("at")).alias("diagonal"))
                  .agg(F.collect_set("at").alias("at"), F.min("place").alias("first"), F.max("place").alias("last")))
     along = Window.partitionBy("row", "notice").orderBy("diagonal")
     new_span = F.when(F.col("diagonal") - F.lag("diagonal").over(along) <= MAX_SHIFT, 0).otherwise(1)
     spans = (votes.withColumn("new", new_span).withColumn("span", F.sum("new").over(along))
-                  .groupBy("row", "notice", "label", "words", "span")
+                  .groupBy("row", "notice", "label", "words", "least", "span")
                   .agg(F.flatten(F.collect_set("at")).alias("at"), F.min("first").alias("first"),
                        (F.max("last") + GRAM - 1).alias("last")))
     covered = F.size(F.array_distinct(F.flatten(F.transform("at", lambda a: F.sequence(a, a + GRAM - 1)))))
-    return (spans.withColumn("cover", covered / F.col("words")).where(F.col("cover") >= MIN_COVER)
+    return (spans.withColumn("cover", covered / F.col("words")).where(F.col("cover") >= F.col("least"))
                  .select("row", "label", "first", "last", "cover"))
 
 

@@ -142,6 +142,26 @@ def test_license_names_and_notices(spark, odd_docs):
     assert license_scan.find_notices(odd_docs.withColumnRenamed("doc_id", "row")).count() == 0
 
 
+def test_every_license_paragraph_and_notice_is_found(spark):
+    known = license_scan.all_notices()
+    assert {label for label, _, _ in known} == {"mit", "apache", "gpl", "bsd", "cc", *license_scan.CREATIVE_COMMONS}
+    docs = spark.createDataFrame([(i, f"some words before {text} and after") for i, (_, text, _) in enumerate(known)],
+                                 "row long, text string")
+    found = {(r.row, r.label) for r in license_scan.find_notices(docs).collect()}
+    assert [text for i, (label, text, _) in enumerate(known) if (i, label) not in found] == []
+    # A paragraph may stand in two licenses, but a Creative Commons notice names exactly one.
+    assert [known[i] for i, label in found if known[i][0].startswith("cc-") and known[i][0] != label] == []
+
+
+def test_creative_commons_notices_are_told_apart(spark):
+    texts = {"Licensed under CC BY-NC 4.0.": ["cc-by-nc"], "Licensed under CC BY 4.0": ["cc-by"], "CC-BY-NC-SA-3.0": ["cc-by-nc-sa"],
+             "under the Creative Commons Attribution-NoDerivatives 4.0 International License": ["cc-by-nd"],
+             "https://creativecommons.org/licenses/by-sa/4.0/": ["cc-by-sa"], "sent with cc by mail": []}
+    docs = spark.createDataFrame([*enumerate(texts)], "row long, text string")
+    found = license_scan.find_notices(docs).select("row", "label").distinct().collect()
+    assert [sorted(r.label for r in found if r.row == i) for i in range(len(texts))] == [*texts.values()]
+
+
 def test_parity_marks_never_overstate_a_difference():
     rng = np.random.default_rng(5)
     for size, changed in ((1, 1), (40, 3), (150, 30), (5000, 900)):
