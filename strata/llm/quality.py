@@ -1,15 +1,16 @@
 """Quality filter: plain text rules, then a likelihood ratio over hashed n-grams.
 
-Each word gives one character n-gram, its last three characters with any
-punctuation, which tells natural endings from runs of symbols. Two multinomials
-over these n-grams, hashed into buckets, are counted: one from texts that are trusted to be good, one from the whole raw corpus. A document's
-score is the mean over its n-grams of ``ln(p_trusted / p_raw)``. N-grams that
+Each word gives all its character n-grams: every run of three characters of the
+word with a space before it and any punctuation, which tells natural words from
+runs of symbols wherever these stand. Two multinomials over these n-grams, hashed
+into buckets, are counted: one from texts that are trusted to be good, one from
+the whole raw corpus. A document's score is the mean over its n-grams of ``ln(p_trusted / p_raw)``. N-grams that
 junk is made of are rare among trusted texts, so junk scores far below zero,
 while ordinary texts of any length stay near it. Every document is compared
 with one fixed threshold, so reruns decide alike.
 
-All work is in DataFrame expressions. The corpus pass reduces to one count per
-hash bucket before it shuffles. The model is ``BUCKETS`` numbers, whatever the
+All work is in DataFrame expressions. The corpus pass counts equal words first and
+takes the n-grams of each different word once. The model is ``BUCKETS`` numbers, whatever the
 size of the corpus, so the scoring pass carries it as a constant.
 
 Defined cases: a NULL text has no words; a document without words fails the
@@ -33,6 +34,9 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MAX_TRUSTED = 20_000
 SPACE = r"[\x20\x09-\x0D]+"
+#: Looks ahead, so that n-grams overlap. A word of one character gives that and the space. None starts inside a pair
+#: of surrogates.
+NGRAM = r"(?s)(?=([^\uDC00-\uDFFF][^ ][^ ]| [^ ](?![^ ])))"
 
 
 def _let(value: Column, body) -> Column:
@@ -45,15 +49,20 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE), "")
 
 
-def ngram_bucket(word: Column) -> Column:
-    """Hash bucket of the character n-gram that ends a word: its last three characters."""
-    return F.pmod(F.xxhash64(F.substring(word, -3, 3)), F.lit(BUCKETS)).cast("int")
+def ngrams_of(words: Column) -> Column:
+    """All character n-grams of each word: its runs of three characters, the space before it included."""
+    return F.regexp_extract_all(F.concat(F.lit(" "), F.array_join(words, " ")), F.lit(NGRAM), F.lit(1))
+
+
+def bucket_of(ngram: Column) -> Column:
+    return F.pmod(F.xxhash64(ngram), F.lit(BUCKETS)).cast("int")
 
 
 def bucket_counts(texts: DataFrame, text_col: str = "text") -> DataFrame:
     """(bucket, n): how often each n-gram bucket occurs in all texts."""
-    return (texts.select(F.explode(words_of(F.col(text_col))).alias("word"))
-                 .groupBy(ngram_bucket(F.col("word")).alias("bucket")).agg(F.count(F.lit(1)).alias("n")))
+    words = texts.select(F.explode(words_of(F.col(text_col))).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    return (words.select(F.explode(ngrams_of(F.array("word"))).alias("ngram"), "n")
+                 .groupBy(bucket_of(F.col("ngram")).alias("bucket")).agg(F.sum("n").alias("n")))
 
 
 def log_ratios(trusted: DataFrame, raw: DataFrame, text_col: str = "text") -> list[float]:
@@ -103,16 +112,17 @@ def judge_quality(docs: DataFrame, ratios: list[float], text_col: str = "text",
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     ratio = F.from_json(F.lit(json.dumps(ratios)), "array<double>")
-    total = F.aggregate("_words", F.lit(0.0), lambda total, w: total + F.get(ratio, ngram_bucket(w)))
+    total = F.aggregate("_ngrams", F.lit(0.0), lambda total, g: total + F.get(ratio, bucket_of(g)))
     out = (docs.withColumn("_words", words_of(F.col(text_col))).withColumn("_lines", lines)
+               .withColumn("_ngrams", ngrams_of(F.col("_words")))
                .withColumns({
                    "n_words": F.size("_words").cast("long"),
                    "word_chars": F.length(F.array_join("_words", "")).cast("long"),
                    "n_symbols": F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long"),
                    "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
                    "n_repeat_words": repeated_words(F.col("_words")).cast("long"),
-                   "quality_score": total / F.greatest(F.size("_words"), F.lit(1)),
-               }).drop("_words", "_lines"))
+                   "quality_score": total / F.greatest(F.size("_ngrams"), F.lit(1)),
+               }).drop("_words", "_lines", "_ngrams"))
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return (out.withColumn("base_failed", failed)

@@ -83,6 +83,19 @@ def test_quality_counts_and_verdicts(spark, odd_docs):
     assert not any(r.kept for r in odd)
 
 
+def test_quality_scores_every_part_of_a_word(spark):
+    texts = ["a bcd\n🙂🙂x", None]
+    found = spark.createDataFrame([(t,) for t in texts], "text string").select(quality.ngrams_of(quality.words_of(F.col("text"))))
+    assert [r[0] for r in found.collect()] == [[" a", " bc", "bcd", " 🙂🙂", "🙂🙂x"], []]
+    random.seed(6)
+    common = ["the", "house", "stands", "near", "river", "and", "old", "trees", "grow", "there", "since", "long"]
+    good = [" ".join(random.choices(common, k=120)) for _ in range(40)]
+    junk = [" ".join(random.choice(["***", "$$$"]) + w for w in random.choices(common, k=120)) for _ in range(10)]
+    docs = spark.createDataFrame([*enumerate(good + junk)], "doc_id long, text string")
+    judged = quality.judge_quality(docs, quality.log_ratios(docs.where("doc_id < 20"), docs)).collect()
+    assert all((r.quality_score >= quality.MIN_SCORE) == (r.doc_id < 40) for r in judged)
+
+
 def test_toxicity_separates_held_out_texts_and_folds_look_alikes(spark, odd_docs):
     random.seed(4)
     common = [a + b for a in "bdfgklmnprst" for b in ("aro", "eni", "olu", "ima")]
