@@ -32,7 +32,6 @@ BUCKETS = 1 << 13
 MIN_SCORE = -1.0
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-MAX_TRUSTED = 20_000
 SPACE = r"[\x20\x09-\x0D]+"
 #: Looks ahead, so that n-grams overlap. A word of one character gives that and the space. None starts inside a pair
 #: of surrogates.
@@ -129,11 +128,9 @@ def judge_quality(docs: DataFrame, ratios: list[float], text_col: str = "text",
                .withColumn("kept", ~F.col("base_failed") & (F.col("quality_score") >= min_score)))
 
 
-def trusted_texts(docs: DataFrame, labels: DataFrame, limit: int = MAX_TRUSTED) -> DataFrame:
-    """Texts that people marked as good: at most ``limit`` of them, those with the smallest id hashes."""
-    ids = (labels.where(F.col("quality") == 1).select("doc_id").distinct()
-                 .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
-    return docs.join(F.broadcast(ids), "doc_id", "left_semi").select("text")  # at most ``limit`` ids
+def trusted_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """All texts that people marked as good."""
+    return docs.join(labels.where(F.col("quality") == 1), "doc_id", "left_semi").select("text")
 
 
 def filter_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -96,6 +96,12 @@ def test_quality_scores_every_part_of_a_word(spark):
     assert all((r.quality_score >= quality.MIN_SCORE) == (r.doc_id < 40) for r in judged)
 
 
+def test_all_trusted_texts_count(spark):
+    docs = spark.range(20_500).select(F.col("id").alias("doc_id"), F.lit("word").alias("text"))
+    labels = docs.select("doc_id", F.when(F.col("doc_id") < 20_400, 1).otherwise(0).alias("quality"))
+    assert quality.trusted_texts(docs, labels.unionAll(labels)).count() == 20_400
+
+
 def test_toxicity_separates_held_out_texts_and_folds_look_alikes(spark, odd_docs):
     random.seed(4)
     common = [a + b for a in "bdfgklmnprst" for b in ("aro", "eni", "olu", "ima")]
