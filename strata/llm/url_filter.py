@@ -3,8 +3,8 @@
 A rule is a host with the start of a path; it fits the host and all its subdomains, and
 the longest fitting rule wins. Urls that rules decide are the labelled examples from which
 gradient-boosted trees learn, on lexical features only: lengths, depth, shares of digits
-and other signs, character entropy, parameter counts, and how often the host's suffix was
-seen and blocked among the examples. At most ``MAX_EXAMPLES`` urls are learned from.
+and other signs, character entropy, parameter counts, how often the host's suffix occurs among
+all urls, and how often rules block it. The trees learn from at most ``MAX_EXAMPLES`` urls.
 
 Defined cases: a NULL url, or one without ``://``, has an empty host and path and is judged
 by the trees like any other. Without blocked or without allowed examples there is nothing
@@ -32,7 +32,6 @@ RULES = (
     ("block", "net/fr/"),
 )
 MAX_EXAMPLES = 20_000
-MAX_SUFFIXES = 2_000
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
 
@@ -86,6 +85,15 @@ def suffix_of(host: Column) -> Column:
     return F.substring_index(host, ".", -1)
 
 
+def suffix_counts(parts: DataFrame) -> DataFrame:
+    """(_suffix, f_seen, f_blocked) of every host suffix: how many urls have it, and the share that rules block of
+    those that they decide. ``parts`` has ``host`` and ``_found``."""
+    decided = F.count("_found.verdict")
+    return (parts.groupBy(suffix_of(F.col("host")).alias("_suffix"))
+                 .agg(F.count(F.lit(1)).cast("double").alias("f_seen"),
+                      ((F.count_if(F.col("_found.verdict") == "block") + 1) / (decided + 2)).alias("f_blocked")))
+
+
 def judge_urls(urls: DataFrame, url_col: str = "url", rules=RULES, limit: int = MAX_EXAMPLES) -> DataFrame:
     """``urls`` with ``host``, ``path``, ``rule`` and ``verdict``."""
     shared_dir(urls.sparkSession)
@@ -95,14 +103,13 @@ def judge_urls(urls: DataFrame, url_col: str = "url", rules=RULES, limit: int =
                   .distinct().orderBy(F.xxhash64("url"), "url").limit(limit).persist())
     verdict = F.coalesce("_found.verdict", F.lit("allow"))
     if known.select("label").distinct().count() == 2:
-        suffixes = (known.groupBy(suffix_of(F.col("host")).alias("_suffix"))
-                         .agg(F.count(F.lit(1)).cast("double").alias("f_seen"),
-                              ((F.sum("label") + 1) / (F.count(F.lit(1)) + 2)).alias("f_blocked"))
-                         .orderBy(F.col("f_seen").desc(), "_suffix").limit(MAX_SUFFIXES))
+        # Stays cached, as the verdicts read it; its known size lets the planner broadcast it where it is small.
+        suffixes = suffix_counts(parts).persist()
+        suffixes.count()
 
         def prepared(rows: DataFrame, column: str) -> DataFrame:
             rows, names = lexical_features(rows.withColumn("_suffix", suffix_of(F.col("host"))), column)
-            rows = rows.join(F.broadcast(suffixes), "_suffix", "left").fillna({"f_seen": 0.0, "f_blocked": 0.5})
+            rows = rows.join(suffixes, "_suffix", "left").fillna({"f_seen": 0.0, "f_blocked": 0.5})
             return VectorAssembler(inputCols=[*names, "f_seen", "f_blocked"], outputCol="_features").transform(rows)
 
         trees = GBTClassifier(featuresCol="_features", labelCol="label", predictionCol="_blocked", maxIter=10,

@@ -67,6 +67,13 @@ def test_url_rules_and_trees(spark):
     assert url_filter.judge_urls(df.limit(0)).count() == 0
 
 
+def test_url_suffixes_are_counted_over_all_urls(spark):
+    urls = ["http://a.org/x", "http://b.org/y", "http://a.net/es/", "http://a.net/other", "http://a.com/", None]
+    parts = url_filter.split_url(spark.createDataFrame([(u,) for u in urls], "url string"))
+    found = url_filter.suffix_counts(parts.withColumn("_found", url_filter.fitting_rule())).collect()
+    assert {r[0]: (r[1], round(r[2], 3)) for r in found} == {"org": (2, 0.5), "net": (2, 0.667), "com": (1, 0.333), "": (1, 0.5)}
+
+
 def test_rollup_equals_a_recount_and_ignores_repeated_batches(spark):
     path = new_work_path(spark, "test-rollup")
     columns = "source string, lang string, tokenizer_version string, old_tokens long, new_tokens long"
