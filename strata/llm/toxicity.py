@@ -3,7 +3,7 @@
 Texts are lower-cased and folded first, so look-alike letters of other scripts
 and digits or signs written for letters (``1d10t``, ``idіot``) match like the
 plain word. The lexicon holds word beginnings with a weight each, learned from
-labelled texts, and exceptions: harmless words and phrases that contain one. A
+labelled texts, words of fewer than ``MIN_STEM`` letters that only match whole, and exceptions: harmless words and phrases that contain one. A
 text's evidence is the sum of the weights found, exceptions left out, over the
 logarithm of its length. ``score = evidence / (evidence + cut)``, where the cut
 separates the labelled texts best.
@@ -68,15 +68,24 @@ def automaton(lexicon: Lexicon) -> ahocorasick.Automaton:
     return found
 
 
+def _ends_word(lowered: str, at: int) -> bool:
+    """Whether no letter or digit follows, signs that may stand for letters left out: ``!`` often ends a sentence."""
+    while lowered[at:at + 1] in ("@", "$", "!"):
+        at += 1
+    return not lowered[at:at + 1].isalnum()
+
+
 def evidence(text: str | None, finder: ahocorasick.Automaton) -> float:
     """The weights of the lexicon's words in a text over the logarithm of its length."""
     if not text or not len(finder):
         return 0.0
-    folded, hits, harmless = fold(text), [], []
+    lowered, folded, hits, harmless = text.lower(), fold(text), [], []
     for end, (size, weight) in finder.iter(folded):
         start = end - size + 1
         if start and folded[start - 1].isalpha():
             continue
+        if weight is not None and size < MIN_STEM and not _ends_word(lowered, end + 1):
+            continue  # a short word counts whole only
         if weight is not None:
             hits.append((start, weight))
         elif not folded[end + 1:end + 2].isalpha():
@@ -125,7 +134,6 @@ def learn_lexicon(labelled: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS)
     stems = (words.select("bad", "good", F.explode(F.transform(
                  F.sequence(F.lit(MIN_STEM), F.greatest(F.least(F.length("word"), F.lit(MAX_STEM)), F.lit(MIN_STEM))),
                  lambda k: F.substring("word", F.lit(1), k))).alias("stem"))
-             .where(F.length("stem") >= MIN_STEM)
              .groupBy("stem").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
              .where((bad > 0) & (bad >= 9 * good) & (gain >= MIN_EVIDENCE))
              .orderBy(bad.desc(), "stem").limit(MAX_LEXICON).collect())
@@ -133,7 +141,7 @@ def learn_lexicon(labelled: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS)
     # Of a stem and its beginnings that cover the same words, the longest stays; else the shortest.
     weights = {}
     for stem, row in found.items():
-        longer = [r for s, r in found.items() if s.startswith(stem) and len(s) == len(stem) + 1]
+        longer = [r for s, r in found.items() if s.startswith(stem) and len(s) == len(stem) + 1 > MIN_STEM]
         if any(r.bad == row.bad for r in longer):
             continue
         parent = next((found[stem[:k]] for k in range(MIN_STEM, len(stem)) if stem[:k] in found

@@ -124,6 +124,14 @@ def test_toxicity_separates_held_out_texts_and_folds_look_alikes(spark, odd_docs
     assert not toxicity.learn_lexicon(spark.createDataFrame([], "text string, toxic int")).weights
 
 
+def test_toxicity_finds_short_insults_as_whole_words(spark):
+    rows = [(f"w{chr(97 + i % 26)}ra {'zog' if i % 4 == 0 else 'zogaru'} m{chr(97 + i // 26)}lo", int(i % 4 == 0)) for i in range(400)]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
+    finder = toxicity.automaton(lexicon)
+    assert "zog" in lexicon.weights
+    assert toxicity.evidence("you Z0G!", finder) > 0 == toxicity.evidence("you zogaru, xzog", finder)
+
+
 def test_near_duplicates_equal_brute_force(spark, odd_docs):
     random.seed(5)
     texts = []
