@@ -4,19 +4,26 @@ Byte-level BPE splits a text before it merges, and a space that is followed by
 something else than white space always starts a new piece. So a text can be cut
 at these spaces, its chunks encoded apart, and their ids joined, with the same
 result as encoding it in one go. Most chunks are words seen before.
+
+A worker remembers at most ``MAX_KNOWN_BYTES`` of chunks and their ids, then starts anew.
+Chunks of more than ``MAX_KEPT`` characters, such as a text of a script without spaces, are
+encoded each time.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
 
 from strata.llm import words as W
 
-MAX_KNOWN = 250_000  # chunks a worker remembers, about 50 MB; beyond it starts anew
+MAX_KNOWN_BYTES = 200 << 20
+MAX_KEPT = 100
+_ENTRY = 100  # bytes that a dictionary needs for each key, besides the key and its value
 _SPACE_THEN_SPACE = re.compile(r" (?=\s|$)")
 _CUT = re.compile(r" (?=\S)")
 
@@ -27,6 +34,7 @@ class ChunkEncoder:
     def __init__(self, encode_new: Callable[[list[str]], list[bytes]]):
         self.encode_new = encode_new
         self.known: dict[str, bytes] = {}
+        self.size = 0  # bytes taken by what is known
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; NULL is an empty text."""
@@ -38,13 +46,17 @@ class ChunkEncoder:
             # starts with a space, one in front marks it.
             chunks[0] = " " + chunks[0]
             split.append(chunks)
-        if len(self.known) > MAX_KNOWN:
-            self.known = {}
+        if self.size > MAX_KNOWN_BYTES:
+            self.known, self.size = {}, 0
         new = list(set().union(*split).difference(self.known))
-        plain = [c[1:] if c.startswith(" ") else " " + c for c in new]
-        self.known.update(zip(new, self.encode_new(plain)))
+        found = self.encode_new([c[1:] if c.startswith(" ") else " " + c for c in new])
+        self.known.update(zip(new, found))
         ids = self.known.__getitem__
-        return [b"".join(map(ids, chunks)) for chunks in split]
+        out = [b"".join(map(ids, chunks)) for chunks in split]
+        self.size += _ENTRY * len(new) + sum(map(getsizeof, new)) + sum(map(getsizeof, found))
+        for chunk in [c for c in new if len(c) > MAX_KEPT]:
+            self.size -= _ENTRY + getsizeof(chunk) + getsizeof(self.known.pop(chunk))
+        return out
 
 
 def with_tokens(batches, encoder: ChunkEncoder, text_col: str, tail: bytes = b""):

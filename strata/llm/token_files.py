@@ -1,13 +1,14 @@
 """Token ids in ORC files, in document order, for training readers.
 
-Documents are dealt out by ranges of their ids, so each file holds one range and the
-files' order is the documents' order. Within a file ORC stores ids as run-length encoded
+Documents are dealt out by ranges of their ids and sorted, so each file holds one range and the
+files' order, by the numbers in their names, is the documents' order. Nothing sorts again
+between the encoder and the file, which would lose the order whenever a task spills. Within a file ORC stores ids as run-length encoded
 integers in stripes, with a row index every ``ROW_STRIDE`` documents and a Bloom filter
 on the document id. Readers take stripes in parallel, and a lookup by document id skips
 every file, stripe and row group whose statistics or filter rule the id out.
 
 Columns: ``doc_id``, ``file_start`` (ids before the document in its file), ``n_tokens``,
-``tokens`` (with the end id) and the partition column ``part``, the file's place.
+``tokens`` (with the end id); reading adds ``part``, the file's place.
 
 Defined cases: NULL and empty texts hold the end id only. Documents with one id lie next
 to each other, in the order of their texts; a NULL id comes first. An empty table gives
@@ -33,8 +34,10 @@ from strata.sources.lake import new_work_path
 
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 0
+SPACE = "\u0120"  # how the vocabulary of a byte-level tokenizer writes a space
 ROW_STRIDE = 1000
-SCHEMA = "doc_id long, file_start long, n_tokens long, tokens array<int>, part int"
+SCHEMA = "doc_id long, file_start long, n_tokens long, tokens array<int>"
+TOGETHER = 64  # words that the library gets as one text
 
 
 @lru_cache(maxsize=2)
@@ -42,10 +45,28 @@ def _encoder(definition: str) -> ChunkEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+    starts_with_space = np.zeros(max(tokenizer.get_vocab().values()) + 1, dtype=bool)
+    starts_with_space[[i for token, i in tokenizer.get_vocab().items() if token.startswith(SPACE)]] = True
+
+    def encode(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.int32) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode_new(chunks: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
-        return [np.array(e.ids, dtype=np.int32).tobytes() for e in found]
+        """A chunk whose one space comes first has one id that starts with a space, the first. Such chunks go to the
+        library many at a time, which is faster, and their ids are told apart by these."""
+        words = [c for c in chunks if c.rfind(" ") == 0]
+        if not words:
+            return [ids.tobytes() for ids in encode(chunks)]
+        ids = np.concatenate(encode(["".join(words[i:i + TOGETHER]) for i in range(0, len(words), TOGETHER)]))
+        starts, raw = (4 * np.flatnonzero(starts_with_space[ids])).tolist(), ids.tobytes()
+        if len(starts) != len(words):
+            raise ValueError("the tokenizer does not start a token at every space")
+        found = map(raw.__getitem__, map(slice, starts, [*starts[1:], len(raw)]))
+        if len(words) == len(chunks):
+            return list(found)
+        others = {c: None for c in chunks if c.rfind(" ") != 0}
+        others.update(zip(others, (ids.tobytes() for ids in encode(list(others)))))
+        return [others[c] if c in others else next(found) for c in chunks]
 
     return ChunkEncoder(encode_new)
 
@@ -75,13 +96,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str) -> None:
 
     (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
          .mapInArrow(encode, "doc_id long, file_start long, n_tokens long, tokens array<int>")
-         .withColumn("part", F.spark_partition_id())
-         .write.partitionBy("part").option("compression", "zstd").option("orc.row.index.stride", ROW_STRIDE)
+         .write.option("compression", "zstd").option("orc.row.index.stride", ROW_STRIDE)
          .option("orc.bloom.filter.columns", "doc_id").option("orc.bloom.filter.fpp", 0.01).orc(path))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(SCHEMA).orc(path)
+    place = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int")
+    return spark.read.schema(SCHEMA).orc(path).withColumn("part", place)
 
 
 def find_documents(spark: SparkSession, path: str, doc_ids: list[int]) -> DataFrame:

@@ -5,13 +5,14 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import functions as F
 
-from strata.llm import byte_bpe, license_scan, near_duplicates, quality, token_files, toxicity, words
+from strata.llm import byte_bpe, chunks, license_scan, near_duplicates, quality, token_files, toxicity, words
 
 SPACE = rb"[\x20\x09-\x0D]+"
 
@@ -198,3 +199,35 @@ def test_parity_marks_never_overstate_a_difference():
                                                  ^ near_duplicates.parity_marks(b)).view(np.uint64))
         assert apart <= len(np.setxor1d(a, b))
         assert not (near_duplicates.parity_marks(a) ^ near_duplicates.parity_marks(a[::-1])).any()
+
+
+def test_token_ids_equal_the_library_and_memory_stays_bounded(monkeypatch):
+    definition = token_files.read_tokenizer()
+    library = token_files.Tokenizer.from_str(definition)
+    library.encode_special_tokens = True
+    random.seed(11)
+    parts = [" ", "  ", "\n", "the", " ing", "é", "'ll", "12", "$$", "漢字", "🙂", "\x1c", "\r\n", "A.", "<|endoftext|>", "\xa0", "Ġ"]
+    texts = ["".join(random.choices(parts, k=random.randint(0, 30))) for _ in range(3000)] + [None, "漢" * 900, "one two"]
+    monkeypatch.setattr(chunks, "MAX_KNOWN_BYTES", 50_000)
+    encoder = token_files._encoder.__wrapped__(definition)
+    for i in range(0, len(texts), 100):
+        found = encoder.encode(texts[i:i + 100])
+        assert [np.frombuffer(g, np.int32).tolist() for g in found] == [
+            library.encode(t or "", add_special_tokens=False).ids for t in texts[i:i + 100]]
+        assert max(map(len, encoder.known)) <= chunks.MAX_KEPT and encoder.size < 150_000
+        assert encoder.size == sum(100 + getsizeof(k) + getsizeof(v) for k, v in encoder.known.items())
+
+
+def test_token_files_keep_document_order_when_tasks_spill(spark, tmp_path):
+    docs = spark.range(30_000).select((F.col("id") * 7919 % 30_011).alias("doc_id"), F.lit("some words").alias("text"))
+    settings, name = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().conf(), "spark.shuffle.spill.numElementsForceSpillThreshold"
+    settings.set(name, "500")
+    try:
+        token_files.write_token_files(docs, f"{tmp_path}/tokens", token_files.read_tokenizer())
+    finally:
+        settings.remove(name)
+    rows = token_files.with_starts(token_files.read_token_files(spark, f"{tmp_path}/tokens"), spark, f"{tmp_path}/tokens")
+    found = rows.select("part", "doc_id", "file_start", "start", "n_tokens").toPandas()  # in the order of each file
+    assert all(part.doc_id.is_monotonic_increasing and part.file_start.is_monotonic_increasing for _, part in found.groupby("part"))
+    found = found.sort_values("start")
+    assert found.doc_id.is_monotonic_increasing and found.start.tolist() == [0, *found.n_tokens.cumsum()[:-1]]
