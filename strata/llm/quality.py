@@ -9,9 +9,12 @@ junk is made of are rare among trusted texts, so junk scores far below zero,
 while ordinary texts of any length stay near it. Every document is compared
 with one fixed threshold, so reruns decide alike.
 
-All work is in DataFrame expressions. The corpus pass counts equal words first and
-takes the n-grams of each different word once. The model is ``BUCKETS`` numbers, whatever the
-size of the corpus, so the scoring pass carries it as a constant.
+All work is in DataFrame expressions. One pass over the corpus counts equal words, in all texts
+and in trusted ones, and takes the n-grams of each different word once. Texts don't move for it:
+the ids of trusted documents travel as bitmaps, one bit an id, as long as there are at most
+``MAX_BITMAPS`` of them, enough for 5 * 10^8 neighbouring ids. Beyond that a join by id moves
+the texts. The model is ``BUCKETS`` numbers, whatever the size of the corpus, so the scoring pass
+carries it as a constant.
 
 Defined cases: a NULL text has no words; a document without words fails the
 word-count rule and scores 0. Repeated rows are judged alike, each by itself.
@@ -32,6 +35,7 @@ BUCKETS = 1 << 13
 MIN_SCORE = -1.0
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
+MAX_BITMAPS = 1 << 14  # of 4 KB each
 SPACE = r"[\x20\x09-\x0D]+"
 #: Looks ahead, so that n-grams overlap. A word of one character gives that and the space. None starts inside a pair
 #: of surrogates.
@@ -57,26 +61,25 @@ def bucket_of(ngram: Column) -> Column:
     return F.pmod(F.xxhash64(ngram), F.lit(BUCKETS)).cast("int")
 
 
-def bucket_counts(texts: DataFrame, text_col: str = "text") -> DataFrame:
-    """(bucket, n): how often each n-gram bucket occurs in all texts."""
-    words = texts.select(F.explode(words_of(F.col(text_col))).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    return (words.select(F.explode(ngrams_of(F.array("word"))).alias("ngram"), "n")
-                 .groupBy(bucket_of(F.col("ngram")).alias("bucket")).agg(F.sum("n").alias("n")))
+def counted_ratios(texts: DataFrame, text_col: str = "text") -> list[float]:
+    """A list with ``ln(p_trusted / p_raw)`` of every n-gram bucket, each count raised by one. In ``texts``, ``raw`` and
+    ``good`` say how often a text counts on either side."""
+    words = (texts.select(F.explode(words_of(F.col(text_col))).alias("word"), "raw", "good")
+                  .groupBy("word").agg(F.sum("raw").alias("raw"), F.sum("good").alias("good")))
+    found = (words.select(F.explode(ngrams_of(F.array("word"))).alias("ngram"), "raw", "good")
+                  .groupBy(bucket_of(F.col("ngram")).alias("bucket")).agg(F.sum("raw").alias("raw"), F.sum("good").alias("good")))
+    every = texts.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"), F.lit(1).alias("raw"), F.lit(1).alias("good"))
+    counts = found.unionByName(every).groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("good").alias("good"))
+    whole = Window.partitionBy(F.lit(1))  # one row a bucket
+    ratio = F.log(F.col("good") / F.sum("good").over(whole)) - F.log(F.col("raw") / F.sum("raw").over(whole))
+    rows = counts.select("bucket", F.round(ratio, 6).alias("ratio")).collect()
+    return [r.ratio for r in sorted(rows)]
 
 
 def log_ratios(trusted: DataFrame, raw: DataFrame, text_col: str = "text") -> list[float]:
-    """A list with ``ln(p_trusted / p_raw)`` of every bucket, each count raised by one."""
-    spark = raw.sparkSession
-    both = (bucket_counts(raw, text_col).select("bucket", F.col("n").alias("raw"), F.lit(0).alias("good"))
-            .unionByName(bucket_counts(trusted, text_col)
-                         .select("bucket", F.lit(0).alias("raw"), F.col("n").alias("good")))
-            .unionByName(spark.range(BUCKETS).select(F.col("id").alias("bucket"), F.lit(0).alias("raw"),
-                                                     F.lit(0).alias("good"))))
-    counts = both.groupBy("bucket").agg((F.sum("raw") + 1).alias("raw"), (F.sum("good") + 1).alias("good"))
-    every = Window.partitionBy(F.lit(1))  # one row a bucket
-    ratio = F.log(F.col("good") / F.sum("good").over(every)) - F.log(F.col("raw") / F.sum("raw").over(every))
-    rows = counts.select("bucket", F.round(ratio, 6).alias("ratio")).collect()
-    return [r.ratio for r in sorted(rows)]
+    """The ratios of two tables of texts."""
+    return counted_ratios(raw.select(text_col, F.lit(1).alias("raw"), F.lit(0).alias("good")).unionByName(
+        trusted.select(text_col, F.lit(0).alias("raw"), F.lit(1).alias("good"))), text_col)
 
 
 def repeated_words(words: Column) -> Column:
@@ -128,15 +131,30 @@ def judge_quality(docs: DataFrame, ratios: list[float], text_col: str = "text",
                .withColumn("kept", ~F.col("base_failed") & (F.col("quality_score") >= min_score)))
 
 
+def mark_trusted(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(text, trusted) of each document; people marked the trusted ones as good."""
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    good = labels.where(F.col("quality") == 1).select(F.col("doc_id").cast("long").alias("doc_id")).where("doc_id IS NOT NULL")
+    number, place = F.bitmap_bucket_number("doc_id"), F.bitmap_bit_position("doc_id")
+    if good.select(number).distinct().count() > MAX_BITMAPS:
+        found = docs.join(good.distinct().withColumn("trusted", F.lit(True)), "doc_id", "left")
+        return found.select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
+    bitmaps = good.groupBy(number.alias("number")).agg(F.bitmap_construct_agg(place).alias("ids"))
+    byte = F.conv(F.hex(F.substr("ids", F.shiftright(place, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    held = F.getbit(byte, F.pmod(place, F.lit(8)).cast("int")) == 1
+    return (docs.withColumn("number", number).join(F.broadcast(bitmaps), "number", "left")
+                .select("text", F.coalesce(held, F.lit(False)).alias("trusted")))
+
+
 def trusted_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """All texts that people marked as good."""
-    return docs.join(labels.where(F.col("quality") == 1), "doc_id", "left_semi").select("text")
+    return mark_trusted(docs, labels).where("trusted").select("text")
 
 
 def filter_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Judge every document against the trusted ones among them."""
-    ratios = log_ratios(trusted_texts(docs, labels), docs)
-    return judge_quality(docs, ratios)
+    marked = mark_trusted(docs, labels).select("text", F.lit(1).alias("raw"), F.col("trusted").cast("int").alias("good"))
+    return judge_quality(docs, counted_ratios(marked))
 
 
 def quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:
