@@ -1,17 +1,18 @@
 """Toxicity: a weighted lexicon found by Aho-Corasick in folded text.
 
-Texts are lower-cased and folded first, so look-alike letters of other scripts
-and digits or signs written for letters (``1d10t``, ``idіot``) match like the
-plain word. The lexicon holds word beginnings with a weight each, learned from
+Texts are lower-cased and folded first: accents, invisible signs and full-width forms go,
+and look-alike letters of other scripts and digits or signs written for letters (``1d10t``,
+``idіot``) match like the plain word. Where a word begins and ends is read off the text before digits and
+signs are folded, so those beside a word don't hide it. The lexicon holds word beginnings with a weight each, learned from
 labelled texts, words of fewer than ``MIN_STEM`` letters that only match whole, and exceptions: harmless words and phrases that contain one. A
 text's evidence is the sum of the weights found, exceptions left out, over the
-logarithm of its length. ``score = evidence / (evidence + cut)``, where the cut
+logarithm of its number of words. ``score = evidence / (evidence + cut)``, where the cut
 separates the labelled texts best.
 
 Learning reads at most ``MAX_LABELLED`` labelled texts. A word counts once for
 each different word before it, so that a text with a thousand copies does not
 make its own words look typical. Scoring reads every text whole, row by row;
-the lexicon has at most ``MAX_LEXICON`` entries and travels with the tasks.
+the lexicon, which grows with the labelled texts only, travels with the tasks.
 
 Defined cases: NULL and empty texts score 0. Without toxic labels, or without a
 word typical of them, the lexicon is empty and every text scores 0. Repeated
@@ -21,6 +22,9 @@ rows score alike. Other columns, clashing names included, are carried along.
 from __future__ import annotations
 
 import math
+import re
+import unicodedata
+from collections import defaultdict
 from dataclasses import dataclass
 
 import ahocorasick
@@ -32,7 +36,6 @@ from strata.llm import words as W
 from strata.sources.feeds import read_table
 
 MAX_LABELLED = 8_000
-MAX_LEXICON = 5_000
 MIN_EVIDENCE = 11.0  # log-likelihood ratio that a word must reach; chance gives e^-11
 MIN_STEM = 4
 MAX_STEM = 16
@@ -42,6 +45,9 @@ LOOK_ALIKES = "авеіјкмнорѕстухԁɡαεικνορτυχ0134578@$!"
 LETTERS = "abeijkmhopsctyxdgaeiknoptuxoieastbasi"
 FOLD = str.maketrans(LOOK_ALIKES, LETTERS)
 
+#: Soft hyphen, combining accents, zero-width signs, direction marks and variation selectors.
+UNSEEN = re.compile("[\u00AD\u0300-\u036F\u200B-\u200F\u202A-\u202E\u2060-\u2064\uFE00-\uFE0F\uFEFF]")
+
 #: Set phrases in which a word of the lexicon is not an insult.
 EXCEPTIONS = ("trash can", "trash bin", "pond scum", "class clown", "clown fish", "sore loser")
 
@@ -53,8 +59,13 @@ class Lexicon:
     cut: float = 1.0
 
 
+def plain(text: str) -> str:
+    """Lower case, without accents, unseen signs and compatibility forms such as full-width letters."""
+    return text.lower() if text.isascii() else UNSEEN.sub("", unicodedata.normalize("NFKD", text).lower())
+
+
 def fold(text: str) -> str:
-    return text.lower().translate(FOLD)
+    return plain(text).translate(FOLD)
 
 
 def automaton(lexicon: Lexicon) -> ahocorasick.Automaton:
@@ -68,31 +79,31 @@ def automaton(lexicon: Lexicon) -> ahocorasick.Automaton:
     return found
 
 
-def _ends_word(lowered: str, at: int) -> bool:
+def _ends_word(text: str, at: int) -> bool:
     """Whether no letter or digit follows, signs that may stand for letters left out: ``!`` often ends a sentence."""
-    while lowered[at:at + 1] in ("@", "$", "!"):
+    while text[at:at + 1] in ("@", "$", "!"):
         at += 1
-    return not lowered[at:at + 1].isalnum()
+    return not text[at:at + 1].isalnum()
 
 
 def evidence(text: str | None, finder: ahocorasick.Automaton) -> float:
     """The weights of the lexicon's words in a text over the logarithm of its length."""
     if not text or not len(finder):
         return 0.0
-    lowered, folded, hits, harmless = text.lower(), fold(text), [], []
-    for end, (size, weight) in finder.iter(folded):
+    text, hits, harmless = plain(text), [], []
+    for end, (size, weight) in finder.iter(text.translate(FOLD)):
         start = end - size + 1
-        if start and folded[start - 1].isalpha():
+        if start and text[start - 1].isalpha():
             continue
-        if weight is not None and size < MIN_STEM and not _ends_word(lowered, end + 1):
+        if weight is not None and size < MIN_STEM and not _ends_word(text, end + 1):
             continue  # a short word counts whole only
         if weight is not None:
             hits.append((start, weight))
-        elif not folded[end + 1:end + 2].isalpha():
+        elif _ends_word(text, end + 1):
             harmless.append((start, end))
     if harmless:
         hits = [h for h in hits if not any(a <= h[0] <= b for a, b in harmless)]
-    return math.fsum(w for _, w in hits) / math.log(math.e + text.count(" "))
+    return math.fsum(w for _, w in hits) / math.log(math.e + max(len(text.split()) - 1, 0))
 
 
 def with_evidence(docs: DataFrame, lexicon: Lexicon, text_col: str = "text") -> Column:
@@ -136,13 +147,15 @@ def learn_lexicon(labelled: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS)
                  lambda k: F.substring("word", F.lit(1), k))).alias("stem"))
              .groupBy("stem").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
              .where((bad > 0) & (bad >= 9 * good) & (gain >= MIN_EVIDENCE))
-             .orderBy(bad.desc(), "stem").limit(MAX_LEXICON).collect())
-    found = {r.stem: r for r in stems}
+             .orderBy(bad.desc(), "stem").collect())
+    found, longer = {r.stem: r for r in stems}, defaultdict(set)
+    for row in stems:
+        if len(row.stem) > MIN_STEM:
+            longer[row.stem[:-1]].add(row.bad)
     # Of a stem and its beginnings that cover the same words, the longest stays; else the shortest.
     weights = {}
     for stem, row in found.items():
-        longer = [r for s, r in found.items() if s.startswith(stem) and len(s) == len(stem) + 1 > MIN_STEM]
-        if any(r.bad == row.bad for r in longer):
+        if row.bad in longer[stem]:
             continue
         parent = next((found[stem[:k]] for k in range(MIN_STEM, len(stem)) if stem[:k] in found
                        and found[stem[:k]].bad > row.bad), None)
@@ -150,9 +163,9 @@ def learn_lexicon(labelled: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS)
             weights[stem] = math.log((row.bad + 0.5) / (row.good + 0.5)) - math.log(share / (1 - share))
     harmless = (words.where((good > 1) & (good > bad))
                      .where(F.substring("word", 1, MIN_STEM).isin(sorted({s[:MIN_STEM] for s in weights})))
-                     .orderBy(good.desc(), "word").limit(MAX_LEXICON).collect()) if weights else []
+                     .orderBy(good.desc(), "word").collect()) if weights else []
     words.unpersist()
-    benign = tuple(r.word for r in harmless if any(r.word.startswith(s) for s in weights))
+    benign = tuple(r.word for r in harmless if any(r.word[:k] in weights for k in range(1, len(r.word) + 1)))
     lexicon = Lexicon(weights, (*exceptions, *benign))
     rows = labelled.select(with_evidence(labelled, lexicon).alias("x"), "toxic").collect()  # MAX_LABELLED at most
     return Lexicon(weights, lexicon.exceptions, _best_cut([(r.x, r.toxic) for r in rows]))
