@@ -99,7 +99,8 @@ def train(examples: list[tuple[np.ndarray, np.ndarray, int]], cut: float = 0.5,
             error = odds / odds.sum() - (np.arange(2) == label)
             # The rarer class counts as much as the other one in total.
             step = RATE * (1 - steps / total) * len(learned) / (2 * size[label])
-            vectors[buckets] -= step * share[:, None] * (softmax @ error) * len(buckets) ** 0.5
+            # The more features share a text, the less each moves it; the step is divided by their joint effect.
+            vectors[buckets] -= step * share[:, None] * (softmax @ error) / np.linalg.norm(share)
             softmax -= step * np.outer(text, error)
             steps += 1
     model = Model(vectors.astype(np.float32), softmax, 0.0)
@@ -141,7 +142,8 @@ def text_scores(texts: list[str | None], model: Model) -> np.ndarray:
             at = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
             repeated = np.count_nonzero(at[1:] == at[:-1])
             total = vectors[at].sum(axis=0) + repeated * model.vectors[REPEATED]
-            scores[i] = 1 / (1 + math.exp(-log_odds(total / (features[at].sum() + repeated), model)))
+            odds = log_odds(total / (features[at].sum() + repeated), model)
+            scores[i] = (1 + math.tanh(odds / 2)) / 2  # the logistic function, for any odds
     return scores
 
 

@@ -133,6 +133,16 @@ def test_classifier_tells_held_out_texts_apart(spark, odd_docs):
     assert all(abs(r.quality - 0.3) < 1e-9 for r in text_classifier.score_quality(docs.limit(9), unlabelled).collect())
 
 
+def test_classifier_stays_finite_on_long_and_lopsided_texts():
+    random.seed(10)
+    many = [f"w{random.randrange(10 ** 6)}" for _ in range(20_000)]
+    texts = [("% " * (40_000 if i % 3 else 9) + " ".join(many[i * 900:][:9_000]), int(i % 2)) for i in range(20)] * 5
+    model = text_classifier.train([(*text_classifier.feature_counts(t), label) for t, label in texts])
+    assert abs(model.vectors).max() < 100 and abs(model.softmax).max() < 100
+    far = text_classifier.Model(model.vectors, model.softmax * 1e9, 0.0)
+    assert all(0 <= s <= 1 for s in text_classifier.text_scores([t for t, _ in texts[:20]], far))
+
+
 def test_subwords_are_the_ngrams_of_each_word():
     words = ["a", "bcd", "é漢"]
     parts = [(i.tolist(), len(b)) for i, b in text_classifier.subwords(words)]
