@@ -15,6 +15,7 @@ from strata import schemas as S
 _SCHEMAS = {
     "playlist_feed": S.PLAYLIST_FEED,
     "entry_feed": S.ENTRY_FEED,
+    "taste_feed": S.ENTRY_FEED,
     "playlist_fixes": S.PLAYLIST_FIXES,
     "feed_lines": S.FEED_LINES,
     "deliveries": S.DELIVERIES,
@@ -40,6 +41,11 @@ def entry_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "entry_feed")
 
 
+def taste_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Entries of playlists that follow a listener's taste, delivered like ``entry_feed``."""
+    return read_table(spark, base_dir, "taste_feed")
+
+
 def playlist_fixes(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "playlist_fixes")
 
