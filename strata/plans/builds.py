@@ -4,7 +4,8 @@
   the two gold tables from the *stored* silver (not from the raw lineage)
   and exports the summary as JSON Lines.
 * ``merge_delivery`` folds a later delivery and its corrections into the
-  stored silver tables and republishes gold from the new stored state.
+  stored silver tables and brings gold up to date. Tables are split into buckets,
+  and only those that hold a touched key are written anew.
 * ``build_versioned`` applies an ordered list of steps (deliveries and
   corrections), publishing every changed table as a new snapshot after each
   step and recording the step in a manifest, so a stopped build resumes from
@@ -17,6 +18,7 @@ grows across steps and an executor loss only recomputes the current step.
 
 from __future__ import annotations
 
+import dataclasses
 import functools
 import json
 import re
@@ -33,7 +35,7 @@ from strata.operators.compare import compare_multisets
 from strata.plans import gold, maintain, silver
 from strata.plans import sqltext as Q
 from strata.sources import feeds
-from strata.sources.lake import Lake, child_dirs, is_complete, new_work_path
+from strata.sources.lake import Lake, Part, bucket_of, child_dirs, is_complete, new_work_path
 
 SILVER_TABLES = ["song_info", "album_info", "artist_info", "playlist_info", "playlist_tracks"]
 DIM_KEYS = {"song_info": "track_uri", "album_info": "album_uri", "artist_info": "artist_uri"}
@@ -42,18 +44,43 @@ PATCHED = ["playlist_name", "collaborative"]
 
 # --- initial load and incremental update ----------------------------------------
 
-def publish_gold(lake: Lake, wide: bool = False, snapshots: dict[str, int] | None = None) -> None:
-    """Gold summary and listing from the stored silver tables."""
-    s = {t: lake.read("silver", t, (snapshots or {}).get(t)) for t in SILVER_TABLES}
+def whole(tables: dict[str, DataFrame]) -> dict[str, Part]:
+    """Complete tables, to be stored in buckets."""
+    return {t: Part(df, S.BUCKET_KEYS[t]) for t, df in tables.items()}
+
+
+def gold_tables(lake: Lake, snapshots: dict[str, int] | None = None, wide: bool = False,
+                buckets: frozenset[int] | None = None) -> dict[str, DataFrame]:
+    """Gold summary and listing from the stored silver tables, on request of some buckets of playlists only."""
+    s = {t: lake.read("silver", t, (snapshots or {}).get(t), buckets=buckets if t.startswith("playlist") else None)
+         for t in SILVER_TABLES}
     if wide:
-        summary = gold.build_gold_playlist_info(s["playlist_info"], s["playlist_tracks"],
-                                                count_repeats=True)
-        listing = gold.build_gold_playlist_tracks_wide(s["playlist_tracks"], s["song_info"])
-    else:
-        summary = gold.build_gold_playlist_info(s["playlist_info"], s["playlist_tracks"])
-        listing = gold.build_gold_playlist_tracks(s["playlist_tracks"], s["song_info"],
-                                                  s["album_info"], s["artist_info"])
-    lake.publish_many("gold", {"playlist_info": summary, "playlist_tracks": listing})
+        return {"playlist_info": gold.build_gold_playlist_info(s["playlist_info"], s["playlist_tracks"], count_repeats=True),
+                "playlist_tracks": gold.build_gold_playlist_tracks_wide(s["playlist_tracks"], s["song_info"])}
+    return {"playlist_info": gold.build_gold_playlist_info(s["playlist_info"], s["playlist_tracks"]),
+            "playlist_tracks": gold.build_gold_playlist_tracks(s["playlist_tracks"], s["song_info"],
+                                                               s["album_info"], s["artist_info"])}
+
+
+def publish_gold(lake: Lake, wide: bool = False, snapshots: dict[str, int] | None = None) -> None:
+    """Both gold tables from the whole of the stored silver tables."""
+    lake.publish_many("gold", whole(gold_tables(lake, snapshots, wide)))
+
+
+def refresh_gold(lake: Lake, playlists: DataFrame) -> frozenset[int] | None:
+    """Rebuild both gold tables in the buckets of ``playlists``, a table of playlist_id, and return these. Where gold and
+    silver aren't split alike, all of gold is rebuilt. Songs, albums and artists never change
+    once they are stored, so no other row of gold can have changed."""
+    bases = {t: lake.latest("gold", t) for t in ("playlist_info", "playlist_tracks")}
+    counts = {lake.bucket_count("gold", t, n) for t, n in bases.items()}
+    counts |= {lake.bucket_count("silver", t, lake.latest("silver", t)) for t in bases}
+    if len(counts) > 1 or None in counts:
+        publish_gold(lake)
+        return None
+    touched = frozenset(r[0] for r in playlists.select(bucket_of("playlist_id", counts.pop())).distinct().collect())
+    lake.publish_many("gold", {t: Part(df, "playlist_id", touched, bases[t])
+                               for t, df in gold_tables(lake, buckets=touched).items()})
+    return touched
 
 
 def export_summary_json(lake: Lake) -> None:
@@ -72,7 +99,7 @@ def silver_from_delivery(playlists: DataFrame, entries: DataFrame,
 def load_initial(lake: Lake, playlists: DataFrame, entries: DataFrame) -> None:
     """One delivery to five silver tables, two gold tables and a JSON export.
     Each write publishes a whole new state of its table."""
-    lake.publish_many("silver", silver_from_delivery(playlists, entries))
+    lake.publish_many("silver", whole(silver_from_delivery(playlists, entries)))
     publish_gold(lake)
     export_summary_json(lake)
 
@@ -101,20 +128,62 @@ def merged_silver(current: dict[str, DataFrame], playlists: DataFrame | None,
     return out
 
 
+def changed_silver(lake: Lake, snapshots: dict[str, int], playlists: DataFrame | None, entries: DataFrame | None,
+                   fixes: DataFrame | None, wide: bool = False) -> dict[str, Callable[[], Part]]:
+    """The same merges as ``merged_silver`` on stored tables, each prepared when it is published and limited to the buckets
+    that hold a delivered or corrected key. Dimensions change where they lack a key only."""
+    def playlist_info() -> Part:
+        def merged(current: DataFrame, within) -> DataFrame:
+            if playlists is not None:
+                current = merge.upsert(current, silver.build_playlist_info(playlists), ["playlist_id"])
+            return current if fixes is None else merge.patch_rows(current, fixes, ["playlist_id"], PATCHED)
+
+        keys = [df.select(F.col(c).alias("playlist_id")) for df, c in ((playlists, "pid"), (fixes, "playlist_id")) if df is not None]
+        return lake.change("silver", "playlist_info", snapshots["playlist_info"], "playlist_id",
+                           functools.reduce(DataFrame.unionAll, keys), merged)
+
+    def playlist_tracks() -> Part:
+        incoming = silver.build_playlist_tracks(entries, wide=wide)
+        return lake.change("silver", "playlist_tracks", snapshots["playlist_tracks"], "playlist_id",
+                           entries.select(F.col("pid").alias("playlist_id")),
+                           lambda current, within: merge.upsert(current, incoming, ["playlist_id", "position"]))
+
+    def dimension(table: str, build: Callable[[DataFrame], DataFrame]) -> Part:
+        key = DIM_KEYS[table]
+        stored = lake.read("silver", table, snapshots[table]).select(key)
+        new = entries.select(key).where(F.col(key).isNotNull()).distinct().join(stored, key, "left_anti")
+        return lake.change("silver", table, snapshots[table], key, new,
+                           lambda current, within: merge.insert_missing(current, within(build(entries)), [key]))
+
+    out: dict[str, Callable[[], Part]] = {}
+    if playlists is not None or fixes is not None:
+        out["playlist_info"] = playlist_info
+    if entries is not None:
+        out["playlist_tracks"] = playlist_tracks
+        for table, build in (("song_info", silver.build_song_info), ("album_info", silver.build_album_info),
+                             ("artist_info", silver.build_artist_info)):
+            out[table] = functools.partial(dimension, table, build)
+    return out
+
+
 def merge_delivery(lake: Lake, playlists: DataFrame, entries: DataFrame,
-                   fixes: DataFrame | None) -> None:
+                   fixes: DataFrame | None) -> frozenset[int] | None:
     """Merge a delivery into the stored silver tables, apply the corrections
-    due after it, publish the new silver state and rebuild gold from it.
-    New snapshots are written beside the ones being read."""
-    current = {t: lake.read("silver", t) for t in SILVER_TABLES}
-    lake.publish_many("silver", merged_silver(current, playlists, entries, fixes))
-    publish_gold(lake)
+    due after it, publish the new silver state and bring gold up to date.
+    New snapshots are written beside the ones being read. Returns the buckets of gold that
+    were written anew, None for all."""
+    current = {t: lake.latest("silver", t) for t in SILVER_TABLES}
+    lake.publish_many("silver", changed_silver(lake, current, playlists, entries, fixes))
+    touched = [playlists.select(F.col("pid").alias("playlist_id")), entries.select(F.col("pid").alias("playlist_id"))]
+    if fixes is not None:
+        touched.append(fixes.select("playlist_id"))
+    return refresh_gold(lake, functools.reduce(DataFrame.unionAll, touched))
 
 
 def apply_corrections(lake: Lake, fixes: DataFrame) -> None:
-    """Rewrite silver playlist_info with corrections as the next snapshot."""
-    lake.rewrite("silver", "playlist_info",
-                 lambda df: merge.patch_rows(df, fixes, ["playlist_id"], PATCHED))
+    """Rewrite the corrected buckets of silver playlist_info as the next snapshot."""
+    current = {"playlist_info": lake.latest("silver", "playlist_info")}
+    lake.publish_many("silver", changed_silver(lake, current, None, None, fixes))
 
 
 def _fixes_after(fixes: DataFrame, b: int) -> DataFrame:
@@ -143,6 +212,28 @@ def incremental_update(spark: SparkSession, base_dir: str, d: int = 2,
     return lake.read("gold", "playlist_info")
 
 
+def changed_rows(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """Rows of ``new`` that ``old`` lacks ('added') or holds with another value in any column ('changed')."""
+    before = old.select(F.col(key).alias("_key"), F.struct(*old.columns).alias("_before"))
+    change = F.when(F.col("_key").isNull(), F.lit("added")).when(
+        ~F.col("_before").eqNullSafe(F.struct(*[F.col(c) for c in old.columns])), F.lit("changed"))
+    return (new.join(before, F.col(key) == F.col("_key"), "left").select(key, change.alias("change"), *[c for c in new.columns if c != key])
+               .where("change IS NOT NULL"))
+
+
+def refresh_changed_playlists(spark: SparkSession, base_dir: str, d: int = 2, root: str | None = None) -> DataFrame:
+    """Merge delivery ``d`` into a lake that holds the earlier ones, and return the playlist summaries that it added
+    or changed, for those who keep a copy of them. Untouched buckets are neither written nor compared."""
+    lake = Lake(spark, root or new_work_path(spark, "refresh"))
+    incremental_update(spark, base_dir, d - 1, lake.root)
+    before = lake.latest("gold", "playlist_info")
+    fixes = _fixes_after(feeds.playlist_fixes(spark, base_dir), d)
+    touched = merge_delivery(lake, feeds.delivery(feeds.playlist_feed(spark, base_dir), d),
+                             feeds.delivery(feeds.entry_feed(spark, base_dir), d), fixes)
+    return changed_rows(lake.read("gold", "playlist_info", before, buckets=touched),
+                        lake.read("gold", "playlist_info", buckets=touched), "playlist_id")
+
+
 # --- versioned build with resumable steps ------------------------------------------
 
 @dataclass(frozen=True)
@@ -165,7 +256,7 @@ def _steps_dir(lake: Lake) -> str:
     return f"{lake.root.rstrip('/')}/_steps"
 
 
-def _manifests(lake: Lake, kind: str) -> dict[int, dict]:
+def manifests(lake: Lake, kind: str) -> dict[int, dict]:
     """Complete manifests of one kind by number. A manifest whose write was stopped is skipped."""
     out = {}
     for name in child_dirs(lake.spark, _steps_dir(lake)):
@@ -176,7 +267,7 @@ def _manifests(lake: Lake, kind: str) -> dict[int, dict]:
     return out
 
 
-def _write_manifest(lake: Lake, kind: str, n: int, doc: dict) -> None:
+def write_manifest(lake: Lake, kind: str, n: int, doc: dict) -> None:
     """Each attempt has a folder of its own, so one that was stopped is never in the way."""
     lake.spark.createDataFrame([(json.dumps(doc),)], "value string").coalesce(1) \
         .write.mode("errorifexists").text(f"{_steps_dir(lake)}/{kind}={n}-{uuid.uuid4().hex}")
@@ -184,11 +275,50 @@ def _write_manifest(lake: Lake, kind: str, n: int, doc: dict) -> None:
 
 def completed_steps(lake: Lake) -> dict[int, dict]:
     """Manifests of completed steps: step number -> table snapshot numbers."""
-    return _manifests(lake, "step")
+    return manifests(lake, "step")
+
+
+def record_step(lake: Lake, n: int, step: Step, snapshots: dict[str, int], through: int) -> None:
+    """``through``: how many steps of the build's list the state covers."""
+    write_manifest(lake, "step", n, {"step": n, **dataclasses.asdict(step), "tables": snapshots, "through": through})
+
+
+def run_step(lake: Lake, snapshots: dict[str, int], step: Step, playlist_feed: DataFrame, entry_feed: DataFrame,
+             fixes: DataFrame, before_publish: Callable[[str, DataFrame], DataFrame] | None = None) -> dict[str, int]:
+    """Apply one step to the silver tables of ``snapshots`` and return the snapshots after it."""
+    if step.kind == "delivery":
+        pl, en = feeds.delivery(playlist_feed, step.batch), feeds.delivery(entry_feed, step.batch)
+        changed = (changed_silver(lake, snapshots, pl, en, None, wide=True) if snapshots
+                   else whole(silver_from_delivery(pl, en, wide=True)))
+    elif step.kind == "fixes":
+        due = _fixes_after(fixes, step.batch)
+        changed = changed_silver(lake, snapshots, None, None, due, wide=True) if snapshots else {}
+    elif step.kind == "rename":
+        def rename() -> Part:
+            renamed = lake.spark.createDataFrame([(step.playlist_id,)], "playlist_id long")
+            return lake.change("silver", "playlist_info", snapshots["playlist_info"], "playlist_id", renamed,
+                               lambda current, within: merge.update_where(
+                                   current, F.col("playlist_id") == F.lit(step.playlist_id), {"playlist_name": step.playlist_name}))
+
+        changed = {"playlist_info": rename} if snapshots else {}
+    else:
+        raise ValueError(f"unknown step kind {step.kind!r}")
+
+    def prepared(table: str, part: Part | Callable[[], Part]) -> Part:
+        part = part() if callable(part) else part
+        return dataclasses.replace(part, rows=before_publish(table, part.rows))
 
+    if before_publish is not None:
+        changed = {t: functools.partial(prepared, t, part) for t, part in changed.items()}
+    return {**snapshots, **lake.publish_many("silver", changed)}
 
-def _record_step(lake: Lake, n: int, step: Step, snapshots: dict[str, int]) -> None:
-    _write_manifest(lake, "step", n, {"step": n, "kind": step.kind, "batch": step.batch, "tables": snapshots})
+
+def bring_gold_up_to_date(lake: Lake, snapshots: dict[str, int]) -> None:
+    """Build gold from these silver snapshots, unless it already stems from them."""
+    built = manifests(lake, "gold")
+    if not built or built[max(built)]["silver"] != snapshots:
+        publish_gold(lake, wide=True, snapshots=snapshots)
+        write_manifest(lake, "gold", max(built, default=0) + 1, {"silver": snapshots})
 
 
 def build_versioned(lake: Lake, playlist_feed: DataFrame, entry_feed: DataFrame,
@@ -207,41 +337,16 @@ def build_versioned(lake: Lake, playlist_feed: DataFrame, entry_feed: DataFrame,
     ``before_publish`` may wrap each table written. Returns True when the
     build is complete."""
     done = completed_steps(lake)
-    last = max(done) if done else 0
-    snapshots = dict(done[last]["tables"]) if done else {}
-    ran = 0
-    for n, step in enumerate(steps, start=1):
-        if n <= last:
-            continue
-        if max_steps is not None and ran >= max_steps:
+    last = max(done, default=0)
+    snapshots, through = (done[last]["tables"], done[last]["through"]) if done else ({}, 0)
+    for n, step in enumerate(steps[through:], start=through + 1):
+        if max_steps is not None and n > through + max_steps:
             return False
-        current = {t: lake.read("silver", t, snapshots[t]) for t in snapshots}
-        step_fixes = _fixes_after(fixes, step.batch) if step.kind == "fixes" else None
-        if step.kind == "delivery":
-            pl = feeds.delivery(playlist_feed, step.batch)
-            en = feeds.delivery(entry_feed, step.batch)
-            changed = (silver_from_delivery(pl, en, wide=True) if not current
-                       else merged_silver(current, pl, en, None, wide=True))
-        elif step.kind == "fixes":
-            if not current or step_fixes.isEmpty():
-                changed = {}
-            else:
-                changed = merged_silver(current, None, None, step_fixes, wide=True)
-        elif step.kind == "rename":
-            changed = {"playlist_info": merge.update_where(
-                current["playlist_info"], F.col("playlist_id") == F.lit(step.playlist_id),
-                {"playlist_name": step.playlist_name})} if current else {}
-        else:
-            raise ValueError(f"unknown step kind {step.kind!r}")
-        if before_publish is not None:
-            changed = {t: before_publish(n, t, df) for t, df in changed.items()}
-        snapshots.update(lake.publish_many("silver", changed))
-        _record_step(lake, n, step, snapshots)
-        ran += 1
-    built = _manifests(lake, "gold")
-    if not built or built[max(built)]["silver"] != snapshots:
-        publish_gold(lake, wide=True, snapshots=snapshots)
-        _write_manifest(lake, "gold", max(built, default=0) + 1, {"silver": snapshots})
+        last += 1
+        snapshots = run_step(lake, snapshots, step, playlist_feed, entry_feed, fixes,
+                             before_publish and functools.partial(before_publish, n))
+        record_step(lake, last, step, snapshots, n)
+    bring_gold_up_to_date(lake, snapshots)
     return True
 
 
@@ -356,6 +461,12 @@ INCREMENTAL_UPDATE_SQL = lake_state_summary_sql(2, count_repeats=False)
 
 VERSIONED_LAKE_BUILD_SQL = lake_state_summary_sql(3, count_repeats=True)
 
+REFRESH_CHANGED_PLAYLISTS_SQL = f"""
+WITH o AS ({lake_state_summary_sql(1, count_repeats=False)}), n AS ({lake_state_summary_sql(2, count_repeats=False)})
+SELECT n.playlist_id, CASE WHEN o.playlist_id IS NULL THEN 'added' ELSE 'changed' END AS change, n.* EXCLUDE (playlist_id)
+FROM n LEFT JOIN o USING (playlist_id) WHERE o.playlist_id IS NULL OR o IS DISTINCT FROM n
+"""
+
 REPLAY_LATEST_DELIVERY_SQL = f"""
 WITH p AS ({maintain.state_with_fixes_sql(3, 2)}),
 e AS ({Q.folded_entries('true')}),

@@ -135,6 +135,9 @@ KEYS = {
     "gold_playlist_tracks": ["playlist_id", "position"],
 }
 
+# The column that splits each table, silver or gold, into buckets.
+BUCKET_KEYS = {t: KEYS[t][0] for t in ("song_info", "album_info", "artist_info", "playlist_info", "playlist_tracks")}
+
 SILVER_SCHEMAS = {
     "song_info": SONG_INFO,
     "album_info": ALBUM_INFO,

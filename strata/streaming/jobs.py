@@ -6,7 +6,8 @@ the new rows into a snapshot-versioned lake table with ``foreachBatch``.
 Progress (which files were consumed) and window state live in the
 checkpoint, so a job stopped at any point restarts where it left off. A
 micro-batch that ran but was not committed is replayed on restart; every
-merge here is idempotent, so the replay changes nothing.
+merge here is idempotent, so the replay changes nothing. Only the buckets of a table that hold
+a key of the micro-batch are written anew.
 
 A micro-batch must hold whole deliveries (de-duplication keeps one row per
 key within a delivery), which holds when each delivery is published before
@@ -22,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from strata import schemas as S
 from strata.operators import merge
 from strata.plans import gold, maintain
-from strata.sources.lake import Lake
+from strata.sources.lake import Lake, Part
 
 
 def _stream(spark: SparkSession, source_dir: str, schema) -> DataFrame:
@@ -35,22 +36,25 @@ def _start(df: DataFrame, handler, checkpoint: str, available_now: bool) -> Stre
     return w.start()
 
 
+def _upsert(lake: Lake, table: str, incoming: DataFrame, keys: list[str], bucket_key: str) -> None:
+    """Upsert rows into a silver table, or start it with them."""
+    if lake.exists("silver", table):
+        lake.publish("silver", table, lake.change("silver", table, lake.latest("silver", table), bucket_key, incoming.select(bucket_key),
+                                                  lambda current, within: merge.upsert(current, incoming, keys)))
+    else:
+        lake.publish("silver", table, Part(incoming, bucket_key))
+
+
 def upsert_playlist_batch(lake: Lake, rows: DataFrame) -> None:
     """Fold one micro-batch of playlist records (whole deliveries, in batch
     order) into the stored silver playlist table."""
     incoming = maintain.fold_playlists(maintain.playlists_per_batch(rows))
-    if lake.exists("silver", "playlist_info"):
-        current = lake.read("silver", "playlist_info")
-        incoming = merge.upsert(current, incoming, ["playlist_id"])
-    lake.publish("silver", "playlist_info", incoming.select(*S.PLAYLIST_INFO.fieldNames()))
+    _upsert(lake, "playlist_info", incoming.select(*S.PLAYLIST_INFO.fieldNames()), ["playlist_id"], "playlist_id")
 
 
 def upsert_entry_batch(lake: Lake, rows: DataFrame) -> None:
     incoming = maintain.fold_entries(maintain.entries_per_batch(rows))
-    if lake.exists("silver", "playlist_tracks"):
-        current = lake.read("silver", "playlist_tracks")
-        incoming = merge.upsert(current, incoming, ["playlist_id", "position"])
-    lake.publish("silver", "playlist_tracks", incoming.select(*S.PLAYLIST_TRACKS.fieldNames()))
+    _upsert(lake, "playlist_tracks", incoming.select(*S.PLAYLIST_TRACKS.fieldNames()), ["playlist_id", "position"], "playlist_id")
 
 
 def refresh_gold_summary(lake: Lake, touched: DataFrame) -> None:
@@ -63,9 +67,11 @@ def refresh_gold_summary(lake: Lake, touched: DataFrame) -> None:
     pt = lake.read("silver", "playlist_tracks").join(keys, "playlist_id", "left_semi")
     fresh = gold.build_gold_playlist_info(pi, pt)
     if lake.exists("gold", "playlist_info"):
-        kept = lake.read("gold", "playlist_info").join(keys, "playlist_id", "left_anti")
-        fresh = kept.unionByName(fresh)
-    lake.publish("gold", "playlist_info", fresh)
+        lake.publish("gold", "playlist_info", lake.change(
+            "gold", "playlist_info", lake.latest("gold", "playlist_info"), "playlist_id", keys,
+            lambda current, within: current.join(keys, "playlist_id", "left_anti").unionByName(fresh)))
+    else:
+        lake.publish("gold", "playlist_info", Part(fresh, "playlist_id"))
 
 
 def start_playlist_upsert(spark: SparkSession, source_dir: str, lake_root: str, checkpoint: str,
@@ -91,6 +97,7 @@ def start_gold_summary(spark: SparkSession, playlist_dir: str, entry_dir: str, l
     entry_cols = S.ENTRY_FEED.fieldNames()
 
     def on_batch(df: DataFrame, epoch: int) -> None:
+        df = df.persist()
         p = df.where(F.col("_kind") == "playlist").select(*playlist_cols)
         e = df.where(F.col("_kind") == "entry").select(*entry_cols)
         if not p.isEmpty():
@@ -98,6 +105,7 @@ def start_gold_summary(spark: SparkSession, playlist_dir: str, entry_dir: str, l
         if not e.isEmpty():
             upsert_entry_batch(lake, e)
         refresh_gold_summary(lake, df.select(F.col("pid").alias("playlist_id")))
+        df.unpersist()
 
     return _start(both, on_batch, checkpoint, available_now)
 
@@ -115,10 +123,7 @@ def daily_edit_counts(stream: DataFrame, delay: str = "7 days") -> DataFrame:
 def store_day_counts(lake: Lake, updated: DataFrame) -> None:
     """Replace the stored (day, playlist) counts the micro-batch updated."""
     rows = updated.select(F.col("day.start").alias("day_start"), "pid", "edits")
-    if lake.exists("silver", "day_playlist_edits"):
-        current = lake.read("silver", "day_playlist_edits")
-        rows = merge.upsert(current, rows, ["day_start", "pid"])
-    lake.publish("silver", "day_playlist_edits", rows)
+    _upsert(lake, "day_playlist_edits", rows, ["day_start", "pid"], "pid")
 
 
 def start_edits_per_day(spark: SparkSession, source_dir: str, lake_root: str, checkpoint: str,
