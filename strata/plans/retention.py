@@ -106,6 +106,8 @@ def withdraw(lake: Lake, batch: int, playlist_feed: DataFrame, entry_feed: DataF
     if erased is not None:
         for t in PLAYLIST_TABLES:
             lake.erase("silver", t, "playlist_id", erased)
+    # A table that the replay left as it was before the delivery becomes the newest one again.
+    snapshots = {t: lake.restore("silver", t, n) for t, n in snapshots.items()}
     builds.record_step(lake, last + 1, Step("withdraw", batch), snapshots, done[last]["through"])
     builds.bring_gold_up_to_date(lake, snapshots)
     return True

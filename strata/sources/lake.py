@@ -35,6 +35,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata import schemas as S
+
 SNAPSHOT_DIR = re.compile(r"^snapshot=(\d+)$")
 BUCKET = "_bucket"
 
@@ -199,6 +201,16 @@ class Lake:
     def _publish_part(self, folder: str, part: Part) -> int:
         if part.touched is not None and not part.touched:
             return part.base
+        return self._publish_buckets(folder, part)
+
+    def restore(self, layer: str, table: str, n: int) -> int:
+        """Make snapshot ``n`` of a bucketed table the newest one again, without writing any of its rows."""
+        folder = self.table_dir(layer, table)
+        if n == latest_snapshot(self.spark, folder):
+            return n
+        return self._publish_buckets(folder, Part(self.read(layer, table, n).limit(0), S.BUCKET_KEYS[table], frozenset(), n))
+
+    def _publish_buckets(self, folder: str, part: Part) -> int:
         files, n, count, carried = _FS(self.spark, folder), _next_number(self.spark, folder), self.buckets, {}
         if part.touched is not None:
             count, origins = self._origins(folder, part.base)
