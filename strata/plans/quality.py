@@ -115,8 +115,37 @@ def split_entries(entries: DataFrame, clean_path: str, quarantine_path: str) ->
     marked.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(quarantine_path)
 
 
+def correction_outcomes(per_batch: DataFrame, fixes: DataFrame) -> DataFrame:
+    """For every corrected field, whether the correction is in force, or which later value replaced it. All values
+    that a playlist's field ever got are put in order; the one after a correction, if any, replaced it."""
+    fields = ["playlist_name", "collaborative"]
+    firsts = per_batch.where("playlist_id IS NOT NULL").groupBy("playlist_id").agg(F.min("batch").alias("_first"))
+    due = (fixes.select("fix_id", "playlist_id", "after_batch", *[F.col(c).isNotNull().alias(c) for c in fields])
+                .join(firsts, "playlist_id", "left").withColumn("_present", F.coalesce(F.col("_first") <= F.col("after_batch"), F.lit(False))))
+    given = per_batch.where("playlist_id IS NOT NULL").select(
+        F.lit(None).cast("long").alias("fix_id"), "playlist_id", F.col("batch").alias("after_batch"),
+        *[F.col(c).isNotNull().alias(c) for c in fields], F.lit(True).alias("_present"))
+    events = (given.unionByName(due.drop("_first")).unpivot(["fix_id", "playlist_id", "after_batch", "_present"], fields, "column_name", "_set")
+                   .where("_set"))
+    # A delivery comes before the corrections entered after it. Those to absent playlists stand apart.
+    order = Window.partitionBy("playlist_id", "column_name", "_present").orderBy("after_batch", F.col("fix_id").asc_nulls_first())
+    following = F.lead(F.struct("fix_id", "after_batch")).over(order)
+    outcome = (F.when(~F.col("_present"), "no_playlist").when(F.col("_next").isNull(), "in_force")
+                .when(F.col("_next.fix_id").isNull(), "replaced_by_delivery").otherwise("replaced_by_fix"))
+    return (events.withColumn("_next", following).where("fix_id IS NOT NULL")
+                  .select("fix_id", "column_name", outcome.alias("outcome"),
+                          F.when(F.col("_present"), F.col("_next.after_batch")).cast("int").alias("replaced_in")))
+
+
 # --- queries --------------------------------------------------------------------------
 
+def fix_outcomes(spark: SparkSession, base_dir: str, through: int = 3) -> DataFrame:
+    """What became of every manual correction entered after deliveries 1 to ``through``."""
+    feed = feeds.playlist_feed(spark, base_dir).where(F.col("batch") <= through)
+    fixes = feeds.playlist_fixes(spark, base_dir).where(F.col("after_batch").between(1, through))
+    return correction_outcomes(maintain.playlists_per_batch(feed), fixes)
+
+
 def validate_entry_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return entry_rule_counts(feeds.entry_feed(spark, base_dir), feeds.playlist_feed(spark, base_dir),
                              feeds.deliveries(spark, base_dir))
@@ -438,3 +467,20 @@ SELECT playlist_id, n, mn AS min_position, mx AS max_position,
        CAST(greatest(mx + 1 - inr, 0) AS BIGINT) AS missing
 FROM s WHERE mn <> 0 OR mx <> n - 1
 """
+
+FIX_OUTCOMES_SQL = f"""
+WITH d AS ({Q.silver_playlists('batch <= 3')}),
+f AS (SELECT *, after_batch >= (SELECT min(batch) FROM d WHERE d.playlist_id = playlist_fixes.playlist_id) AS present
+      FROM playlist_fixes WHERE after_batch BETWEEN 1 AND 3),
+e AS (SELECT playlist_id, batch AS step, 0 AS fix_id, playlist_name IS NOT NULL AS n, collaborative IS NOT NULL AS c FROM d
+      UNION ALL SELECT playlist_id, after_batch, fix_id, playlist_name IS NOT NULL, collaborative IS NOT NULL FROM f WHERE present),
+w AS (SELECT fix_id, playlist_id, after_batch, present, 'playlist_name' AS column_name FROM f WHERE playlist_name IS NOT NULL
+      UNION ALL SELECT fix_id, playlist_id, after_batch, present, 'collaborative' FROM f WHERE collaborative IS NOT NULL),
+r AS (SELECT w.*, (SELECT min((e.step, e.fix_id)) FROM e WHERE e.playlist_id = w.playlist_id AND (e.step, e.fix_id) > (w.after_batch, w.fix_id)
+                   AND CASE w.column_name WHEN 'playlist_name' THEN e.n ELSE e.c END) AS later FROM w)
+SELECT fix_id, column_name,
+       CASE WHEN present IS NOT TRUE THEN 'no_playlist' WHEN later IS NULL THEN 'in_force'
+            WHEN later[2] = 0 THEN 'replaced_by_delivery' ELSE 'replaced_by_fix' END AS outcome,
+       CASE WHEN present THEN later[1] END AS replaced_in
+FROM r
+"""

@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["playlist_feed", "entry_feed", "playlist_fixes", "feed_lines", "deliveries"]
+TABLES = ["playlist_feed", "entry_feed", "taste_feed", "playlist_fixes", "feed_lines", "deliveries"]
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
