@@ -313,11 +313,11 @@ def run_step(lake: Lake, snapshots: dict[str, int], step: Step, playlist_feed: D
     return {**snapshots, **lake.publish_many("silver", changed)}
 
 
-def bring_gold_up_to_date(lake: Lake, snapshots: dict[str, int]) -> None:
+def bring_gold_up_to_date(lake: Lake, snapshots: dict[str, int], wide: bool = True) -> None:
     """Build gold from these silver snapshots, unless it already stems from them."""
     built = manifests(lake, "gold")
     if not built or built[max(built)]["silver"] != snapshots:
-        publish_gold(lake, wide=True, snapshots=snapshots)
+        publish_gold(lake, wide=wide, snapshots=snapshots)
         write_manifest(lake, "gold", max(built, default=0) + 1, {"silver": snapshots})
 
 
