@@ -21,7 +21,7 @@ import pyarrow as pa
 
 from strata.llm import words as W
 
-MAX_KNOWN_BYTES = 200 << 20
+MAX_KNOWN_BYTES = 100 << 20
 MAX_KEPT = 100
 _ENTRY = 100  # bytes that a dictionary needs for each key, besides the key and its value
 _SPACE_THEN_SPACE = re.compile(r" (?=\s|$)")
