@@ -5,8 +5,9 @@ of known notices. A match of document position p with notice position t votes fo
 diagonal ``p - t``. A copied notice puts all its votes on one diagonal, or on a few
 neighbouring ones where words were added or left out, so neighbouring diagonals are
 merged. A merged span counts once the share of the notice's words that its matching
-windows cover reaches ``MIN_COVER``; equal windows mean equal words. The notices of the
-Creative Commons licenses differ in single words, so each of them must be covered whole.
+windows cover reaches ``MIN_COVER``; equal windows mean equal words. Short notices must be covered whole, or "under the
+MIT Press" would count as a license. So must those of the Creative Commons licenses, which
+differ in single words.
 
 Beside the notices, every paragraph of each license is looked for by itself, so a text
 that quotes only conditions, grants or the warranty clause is found too. The Creative
@@ -35,20 +36,29 @@ from strata.sources.feeds import read_table
 GRAM = 4
 MAX_SHIFT = 8  # words that may be added or missing between two matches of one span
 MIN_COVER = 0.6
+SHORT = 10  # notices of fewer words must be covered whole: one other word can name something else
 
 #: The label that each name of a license stands for.
 NAMES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Opening sentences of common notices, as (label, text).
+#: Opening sentences and short forms of common notices, as (label, text).
 NOTICES = (
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files (the Software), to deal in the Software without restriction"),
-    ("mit", "Released under the MIT License"),
+    ("mit", "under the MIT License"),
+    ("mit", "under the MIT Licence"),
+    ("mit", "SPDX-License-Identifier: MIT"),
     ("apache", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in "
                "compliance with the License"),
     ("apache", "Licensed under the Apache License, Version 2.0"),
+    ("apache", "SPDX-License-Identifier: Apache"),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
             "General Public License as published by the Free Software Foundation"),
+    ("gpl", "SPDX-License-Identifier: GPL"),
+    ("bsd", "SPDX-License-Identifier: BSD"),
+    ("mpl", "under the Mozilla Public License"),
+    ("mpl", "the terms of the Mozilla Public License"),
+    ("mpl", "SPDX-License-Identifier: MPL"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted "
             "provided that the following conditions are met"),
 )
@@ -83,7 +93,8 @@ def license_paragraphs() -> list[tuple[str, str]]:
 
 def all_notices() -> list[tuple[str, str, float]]:
     """(label, text, least cover) of everything that is looked for."""
-    return ([(label, text, MIN_COVER) for label, text in (*NOTICES, *license_paragraphs())]
+    return ([(label, text, 1.0 if len(_hashes(text)) < SHORT else MIN_COVER)
+             for label, text in (*NOTICES, *license_paragraphs())]
             + [(label, text, 1.0) for label, text in creative_commons_notices()])
 
 

@@ -172,7 +172,7 @@ def test_license_names_and_notices(spark, odd_docs):
 
 def test_every_license_paragraph_and_notice_is_found(spark):
     known = license_scan.all_notices()
-    assert {label for label, _, _ in known} == {"mit", "apache", "gpl", "bsd", "cc", *license_scan.CREATIVE_COMMONS}
+    assert {label for label, _, _ in known} == {"mit", "apache", "gpl", "bsd", "mpl", "cc", *license_scan.CREATIVE_COMMONS}
     docs = spark.createDataFrame([(i, f"some words before {text} and after") for i, (_, text, _) in enumerate(known)],
                                  "row long, text string")
     found = {(r.row, r.label) for r in license_scan.find_notices(docs).collect()}
@@ -181,6 +181,15 @@ def test_every_license_paragraph_and_notice_is_found(spark):
     assert [known[i] for i, label in found if known[i][0].startswith("cc-") and known[i][0] != label] == []
 
 
+def test_short_notices_need_every_word(spark):
+    texts = {"released under the MIT Press imprint": [], "Released under the MIT licence.": ["mit"], "under the mozilla public gaze": [],
+             "# SPDX-License-Identifier: MIT": ["mit"], "SPDX-License-Identifier: none": [],
+             "This is subject to the terms of the Mozilla Public License, v. 2.0.": ["mpl"]}
+    docs = spark.createDataFrame([*enumerate(texts)], "row long, text string")
+    found = license_scan.find_notices(docs).select("row", "label").distinct().collect()
+    assert [sorted(r.label for r in found if r.row == i) for i in range(len(texts))] == [*texts.values()]
+
+
 def test_creative_commons_notices_are_told_apart(spark):
     texts = {"Licensed under CC BY-NC 4.0.": ["cc-by-nc"], "Licensed under CC BY 4.0": ["cc-by"], "CC-BY-NC-SA-3.0": ["cc-by-nc-sa"],
              "under the Creative Commons Attribution-NoDerivatives 4.0 International License": ["cc-by-nd"],
