@@ -125,12 +125,12 @@ def times_taken() -> Column:
 
 
 def mix_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE) -> DataFrame:
-    """The documents of the mix, with ``docs``' columns; one taken twice is there twice."""
+    """The documents of the mix, with ``docs``' columns, whatever their names; one taken twice is there twice."""
     sizes = document_sizes(docs)
     thresholds = take_thresholds(sizes, source_targets(sizes, weights, share)).select("source", "repeats", "below")
-    placed = _by_source(docs.withColumn("place", hash_prefix(F.col("doc_id"))), thresholds)
-    copies = F.explode(F.array_repeat(F.lit(1), times_taken().cast("int")))
-    return placed.select(*[placed[c] for c in docs.columns], copies.alias("_copy")).drop("_copy")
+    rows = docs.select("source", hash_prefix(F.col("doc_id")).alias("place"), F.struct("*").alias("document"))
+    copies = F.explode(F.array_repeat("document", times_taken().cast("int")))
+    return _by_source(rows, thresholds).select(copies.alias("document")).select("document.*")
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
