@@ -8,14 +8,15 @@ all urls, and how often rules block it. The trees learn from at most ``MAX_EXAMP
 
 Defined cases: a NULL url, or one without ``://``, has an empty host and path and is judged
 by the trees like any other. Without blocked or without allowed examples there is nothing
-to tell apart, and every other url is allowed. Repeated rows are judged alike.
+to tell apart, and every other url is allowed. Repeated rows are judged alike. Input columns
+named like a result (``RESULTS``) are replaced by it; all others are kept, whatever their names.
 """
 
 from __future__ import annotations
 
 import string
 
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,12 +33,13 @@ RULES = (
     ("block", "net/fr/"),
 )
 MAX_EXAMPLES = 20_000
+RESULTS = ("host", "path", "rule", "verdict")
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
 
-def split_url(urls: DataFrame, url_col: str = "url") -> DataFrame:
+def split_url(urls: DataFrame) -> DataFrame:
     """``urls`` with ``host`` (A-Z in lower case) and ``path``."""
-    url = F.coalesce(F.col(url_col), F.lit(""))
+    url = F.coalesce("url", F.lit(""))
     host = F.translate(F.regexp_extract(url, _PARTS, 1), string.ascii_uppercase, string.ascii_lowercase)
     return urls.withColumns({"host": host, "path": F.regexp_extract(url, _PARTS, 2)})
 
@@ -66,9 +68,9 @@ def _entropy(text: Column) -> Column:
     return F.aggregate(F.transform(signs, part), F.lit(0.0), lambda a, b: a + b)
 
 
-def lexical_features(urls: DataFrame, url_col: str = "url") -> tuple[DataFrame, list[str]]:
+def lexical_features(urls: DataFrame) -> tuple[DataFrame, list[str]]:
     """``urls`` with numeric columns made from the url's characters, and their names."""
-    url = F.coalesce(F.col(url_col), F.lit(""))
+    url = F.coalesce("url", F.lit(""))
     size = F.greatest(F.length(url), F.lit(1))
     features = {
         "f_length": F.length(url), "f_host_length": F.length("host"), "f_path_length": F.length("path"),
@@ -94,11 +96,25 @@ def suffix_counts(parts: DataFrame) -> DataFrame:
                       ((F.count_if(F.col("_found.verdict") == "block") + 1) / (decided + 2)).alias("f_blocked")))
 
 
+def prepared(rows: DataFrame, suffixes: DataFrame) -> DataFrame:
+    """``rows``, with ``url``, ``host`` and ``path``, and ``_features``, the vector that the trees read."""
+    rows, names = lexical_features(rows.withColumn("_suffix", suffix_of(F.col("host"))))
+    rows = rows.join(suffixes, "_suffix", "left").fillna({"f_seen": 0.0, "f_blocked": 0.5})
+    return VectorAssembler(inputCols=[*names, "f_seen", "f_blocked"], outputCol="_features").transform(rows)
+
+
+def fit_trees(known: DataFrame, suffixes: DataFrame) -> GBTClassificationModel:
+    """Trees that predict ``_blocked`` from labelled urls: ``known`` has url, host, path and label, 1 for unwanted ones."""
+    return GBTClassifier(featuresCol="_features", labelCol="label", predictionCol="_blocked", maxIter=10, maxDepth=4,
+                         seed=7).fit(prepared(known, suffixes).select("_features", "label"))
+
+
 def judge_urls(urls: DataFrame, url_col: str = "url", rules=RULES, limit: int = MAX_EXAMPLES) -> DataFrame:
     """``urls`` with ``host``, ``path``, ``rule`` and ``verdict``."""
     shared_dir(urls.sparkSession)
-    parts = split_url(urls, url_col).withColumn("_found", fitting_rule(rules))
-    known = (parts.where("_found IS NOT NULL").select(F.col(url_col).alias("url"), "host", "path",
+    rows = urls.select(F.col(url_col).alias("url"), F.struct("*").alias("_row"))  # safe from the names used below
+    parts = split_url(rows).withColumn("_found", fitting_rule(rules))
+    known = (parts.where("_found IS NOT NULL").select("url", "host", "path",
                                                       (F.col("_found.verdict") == "block").cast("int").alias("label"))
                   .distinct().orderBy(F.xxhash64("url"), "url").limit(limit).persist())
     verdict = F.coalesce("_found.verdict", F.lit("allow"))
@@ -106,18 +122,11 @@ def judge_urls(urls: DataFrame, url_col: str = "url", rules=RULES, limit: int =
         # Stays cached, as the verdicts read it; its known size lets the planner broadcast it where it is small.
         suffixes = suffix_counts(parts).persist()
         suffixes.count()
-
-        def prepared(rows: DataFrame, column: str) -> DataFrame:
-            rows, names = lexical_features(rows.withColumn("_suffix", suffix_of(F.col("host"))), column)
-            rows = rows.join(suffixes, "_suffix", "left").fillna({"f_seen": 0.0, "f_blocked": 0.5})
-            return VectorAssembler(inputCols=[*names, "f_seen", "f_blocked"], outputCol="_features").transform(rows)
-
-        trees = GBTClassifier(featuresCol="_features", labelCol="label", predictionCol="_blocked", maxIter=10,
-                              maxDepth=4, seed=7).fit(prepared(known, "url").select("_features", "label"))
-        parts = trees.transform(prepared(parts, url_col))
+        parts = fit_trees(known, suffixes).transform(prepared(parts, suffixes))
         verdict = F.coalesce("_found.verdict", F.when(F.col("_blocked") == 1, "block").otherwise("allow"))
     known.unpersist()
-    return parts.select(*urls.columns, "host", "path", F.col("_found.rule").alias("rule"), verdict.alias("verdict"))
+    return parts.select(*[F.col("_row")[c].alias(c) for c in urls.columns if c not in RESULTS], "host", "path",
+                        F.col("_found.rule").alias("rule"), verdict.alias("verdict"))
 
 
 def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -34,6 +36,14 @@ def test_mix_meets_its_targets(spark, odd_docs):
     assert mixing.mix_documents(odd_docs.limit(0)).count() == 0
 
 
+def test_mix_keeps_columns_named_like_its_own(spark):
+    names = ["place", "repeats", "below", "size", "document", "_copy"]
+    docs = spark.createDataFrame([(i, "one two", "a", *[f"{n}{i}" for n in names]) for i in range(50)],
+                                 ["doc_id", "text", "source", *names])
+    mixed = mixing.mix_documents(docs)
+    assert mixed.columns == docs.columns and {tuple(r) for r in mixed.collect()} == {tuple(r) for r in docs.collect()}
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(600, 24))
@@ -67,6 +77,30 @@ def test_url_rules_and_trees(spark):
     assert url_filter.judge_urls(df.limit(0)).count() == 0
 
 
+def test_url_verdicts_replace_columns_of_their_names_only(spark):
+    urls = spark.createDataFrame([("http://a.com/x", "old", "kept", 5, "l"), ("http://a.net/es/", "old", "kept", 6, "m")],
+                                 "address string, host string, url string, _found int, label string")
+    got = url_filter.judge_urls(urls, "address")
+    assert got.columns == ["address", "url", "_found", "label", "host", "path", "rule", "verdict"]
+    assert sorted(map(tuple, got.collect())) == [("http://a.com/x", "kept", 5, "l", "a.com", "/x", "com/", "allow"),
+                                                 ("http://a.net/es/", "kept", 6, "m", "a.net", "/es/", "net/es/", "block")]
+
+
+def test_url_trees_judge_hosts_that_they_never_saw(spark):
+    random.seed(3)
+    rows = []
+    for i in range(600):  # unwanted urls have long runs of digits and many parameters
+        host, unwanted = f"{random.choice(['shop', 'news', 'blog'])}{i % 60}.org", i % 3 == 0
+        end = f"{random.getrandbits(60)}?a={i}&b=2&c={random.getrandbits(40)}" if unwanted else random.choice(["about", "a/b", "x?p=1"])
+        rows.append((f"http://{host}/{end}", int(unwanted), i % 60 < 40))
+    urls = url_filter.split_url(spark.createDataFrame(rows, "url string, label int, known boolean"))
+    suffixes = url_filter.suffix_counts(urls.withColumn("_found", url_filter.fitting_rule()))
+    trees = url_filter.fit_trees(urls.where("known"), suffixes)
+    held_out = trees.transform(url_filter.prepared(urls.where("NOT known"), suffixes)).select("label", "_blocked").collect()
+    right = sum(r.label == r._blocked for r in held_out) / len(held_out)
+    assert right > 0.95 > max(sum(r.label == c for r in held_out) for c in (0, 1)) / len(held_out)
+
+
 def test_url_suffixes_are_counted_over_all_urls(spark):
     urls = ["http://a.org/x", "http://b.org/y", "http://a.net/es/", "http://a.net/other", "http://a.com/", None]
     parts = url_filter.split_url(spark.createDataFrame([(u,) for u in urls], "url string"))
