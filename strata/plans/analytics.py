@@ -266,9 +266,10 @@ def follower_weighted_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
 def playlist_name_themes(spark: SparkSession, base_dir: str) -> DataFrame:
     state = maintain.playlist_state_with_fixes(spark, base_dir)
     named = state.where(F.col("playlist_id").isNotNull() & F.col("playlist_name").isNotNull())
-    themes = named.select(normalised_title(F.col("playlist_name")).alias("theme"))
-    return (themes.where(F.col("theme") != "").groupBy("theme")
-                  .agg(F.count(F.lit(1)).alias("playlists")))
+    # Equal titles are counted first, so each is normalised once.
+    titles = named.groupBy("playlist_name").agg(F.count(F.lit(1)).alias("playlists"))
+    themes = titles.select(normalised_title(F.col("playlist_name")).alias("theme"), "playlists")
+    return themes.where(F.col("theme") != "").groupBy("theme").agg(F.sum("playlists").alias("playlists"))
 
 
 def duplicate_playlists(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -55,7 +55,8 @@ def upgrade_lake(lake: Lake) -> DataFrame:
     for table, (_, _, _, name) in FIRST_LAYOUT.items():
         unnamed = F.lit(None).cast("long") if name is None else F.count_if(F.col(name).isNull())
         counts += [stored[table].agg(F.count(F.lit(1)).alias("rows_before")).withColumn("table_name", F.lit(table)),
-                   lake.read("silver", table, after[table]).agg(F.count(F.lit(1)).alias("rows_after"), unnamed.alias("unnamed_rows"))
+                   lake.read("silver", table, after[table])
+                       .agg(F.count(F.lit(1)).alias("rows_after"), unnamed.alias("unnamed_rows"))
                        .withColumn("table_name", F.lit(table))]
     both = functools.reduce(functools.partial(DataFrame.unionByName, allowMissingColumns=True), counts)
     return both.groupBy("table_name").agg(*[F.sum(c).alias(c) for c in ("rows_before", "rows_after", "unnamed_rows")])
