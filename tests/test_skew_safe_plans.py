@@ -134,3 +134,27 @@ def test_transitions_use_no_window_per_playlist(spark, data_root):
         .executedPlan().toString()
     assert not re.search(r"Window \[.*\], \[playlist_id#\d+L\], ", plan)
     assert ["playlist_id"] not in _hash_keys(plan)
+
+
+def test_pairs_are_counted_where_their_rarer_item_is(spark):
+    rng = random.Random(5)
+    held = {p: {"everywhere"} | {f"i{int(rng.paretovariate(0.7)) % 40}" for _ in range(8)} for p in range(120)}
+    held[200], held[201] = {"alone"}, {"twice", "everywhere"}
+    sets = spark.createDataFrame([(p, i) for p, items in held.items() for i in items], "playlist_id long, item string")
+    want = Counter(pair for items in held.values() for pair in itertools.combinations(sorted(items), 2))
+    want = {pair: n for pair, n in want.items() if n >= 3}
+    assert {(r.a, r.b): r.playlists for r in similarity.cooccurring_pairs(sets, "item", 3).collect()} == want
+
+    pairs = similarity.count_pairs(sets, "item", 3)
+    sizes = {r.number: r.held for r in pairs.items.collect()}
+    assert sorted(sizes) == list(range(len(sizes)))
+    found = pairs.counts.collect()
+    # No task gathers the rows of the item that is in all playlists, and ids don't move with the pairs.
+    assert len(found) == len(want) and all(r.a > r.b and sizes[r.a] <= sizes[r.b] for r in found)
+    assert dict(pairs.counts.dtypes) == {"a": "int", "b": "int", "playlists": "bigint"}
+    assert not sets.select("playlist_id", "item").is_cached
+
+
+def test_no_common_items_give_no_pairs(spark):
+    sets = spark.createDataFrame([(1, "a"), (2, "b")], "playlist_id long, item string")
+    assert similarity.cooccurring_pairs(sets, "item", 2).count() == 0
