@@ -75,14 +75,16 @@ def title_word_songs(spark: SparkSession, base_dir: str) -> DataFrame:
 def most_similar_artists(sets: DataFrame, min_common: int = 5, n: int = 10) -> DataFrame:
     """The ``n`` artists whose playlists overlap most with each artist's own, of those with ``min_common`` playlists
     together. ``sets``: (playlist_id, artist_uri), each pair once."""
-    sizes = sets.groupBy("artist_uri").agg(F.count(F.lit(1)).alias("_n"))
-    pairs = similarity.cooccurring_pairs(sets, "artist_uri", min_common)
-    both = pairs.select(F.col("a").alias("artist_uri"), F.col("b").alias("related_artist_uri"), F.col("playlists").alias("common_playlists"))
-    both = both.unionAll(both.select("related_artist_uri", "artist_uri", "common_playlists"))
-    either = F.col("_n") + F.col("_m") - F.col("common_playlists")
-    found = both.join(sizes, "artist_uri").join(sizes.select(F.col("artist_uri").alias("related_artist_uri"), F.col("_n").alias("_m")), "related_artist_uri")
-    best = _first(found, "artist_uri", [exact_share(F.col("common_playlists"), either).desc(), F.col("related_artist_uri").asc()], n)
-    return best.select("artist_uri", "rank", "related_artist_uri", "common_playlists", (F.col("common_playlists") / either).alias("similarity"))
+    pairs = similarity.count_pairs(sets, "artist_uri", min_common)
+    x = pairs.items.select(F.col("number").alias("a"), F.col("artist_uri").alias("_x"), F.col("held").alias("_n"))
+    y = pairs.items.select(F.col("number").alias("b"), F.col("artist_uri").alias("_y"), F.col("held").alias("_m"))
+    either = F.col("_n") + F.col("_m") - F.col("playlists")
+    found = pairs.counts.join(x, "a").join(y, "b").select("_x", "_y", F.col("playlists").alias("common_playlists"), either.alias("_either"))
+    ends = F.array(F.struct(F.col("_x").alias("artist_uri"), F.col("_y").alias("related_artist_uri")),
+                   F.struct(F.col("_y").alias("artist_uri"), F.col("_x").alias("related_artist_uri")))
+    both = found.select(F.inline(ends), "common_playlists", "_either")
+    best = _first(both, "artist_uri", [exact_share(F.col("common_playlists"), F.col("_either")).desc(), F.col("related_artist_uri").asc()], n)
+    return best.select("artist_uri", "rank", "related_artist_uri", "common_playlists", (F.col("common_playlists") / F.col("_either")).alias("similarity"))
 
 
 def related_artists(spark: SparkSession, base_dir: str) -> DataFrame:
