@@ -52,38 +52,50 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     return nodes.join(links, "node", "left").select("node", F.coalesce("root", "node").alias("component"))
 
 
+def _contributions(links: DataFrame, ranks: DataFrame) -> DataFrame:
+    """(node, c): what each node gets from those that link to it, each giving its rank by weight. Where both tables are
+    dealt by their first column, only sums move: one for each node and task."""
+    given = links.join(ranks.select(F.col("node").alias("src"), (F.col("r") / F.col("out")).alias("_share")), "src")
+    return given.groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("_share") * F.col("weight")).alias("c"))
+
+
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
              max_rounds: int = 300) -> DataFrame:
     """Stationary rank of a weighted directed graph with teleport
     ``1 - damping`` spread evenly and the rank of nodes without out-edges
     redistributed evenly: r = (1-d)/N + d (W^T r + dangling/N), sum r = 1.
     ``edges`` has columns src, dst, weight. Iterates until the L1 change
-    falls below ``tol``."""
-    shared_dir(edges.sparkSession)
-    nodes = (edges.select(F.col("src").alias("node"))
-                  .unionByName(edges.select(F.col("dst").alias("node"))).distinct()).checkpoint()
+    falls below ``tol``. Edges are dealt by their source once and stay there;
+    short node ids (numbers) keep what moves in each round small."""
+    spark = edges.sparkSession
+    shared_dir(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    links = edges.select("src", "dst", "weight").repartition(parts, "src").persist()
+    out = links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("out"))
+    nodes = (links.select(F.col("src").alias("node"))
+                  .unionByName(links.select(F.col("dst").alias("node"))).distinct()).join(out, "node", "left").checkpoint()
     n = nodes.count()
-    out_w = edges.groupBy("src").agg(F.sum("weight").alias("out"))
-    norm = (edges.join(out_w, "src")
-                 .select("src", "dst", (F.col("weight") / F.col("out")).alias("p"))).checkpoint()
-    has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("r")).join(has_out, "node", "left").checkpoint()
-    dangling = ranks.where(F.col("has_out").isNull()).agg(F.sum("r")).collect()[0][0] or 0.0
+    kept = nodes.select("node", "out", F.lit(1.0 / n).alias("r")).repartition(parts, "node").persist()
+    ranks = kept
+    dangling = ranks.where(F.col("out").isNull()).agg(F.sum("r")).collect()[0][0] or 0.0
     for i in range(max_rounds):
-        contrib = (norm.join(ranks.select(F.col("node").alias("src"), "r"), "src")
-                       .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("r") * F.col("p")).alias("c")))
-        new = (ranks.select("node", "has_out", F.col("r").alias("old")).join(contrib, "node", "left")
-                    .select("node", "has_out", "old",
+        new = (ranks.select("node", "out", F.col("r").alias("old")).join(_contributions(links, ranks), "node", "left")
+                    .select("node", "out", "old",
                             (F.lit((1 - damping) / n)
                              + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n)))
                             .alias("r")))
-        new = new.checkpoint() if (i + 1) % CHECKPOINT_EVERY == 0 else new.cache()
+        if (i + 1) % CHECKPOINT_EVERY == 0:
+            new = new.checkpoint().repartition(parts, "node")
+        new = new.persist()
         # One action per round: the change, and the dangling mass for the next round.
         delta, dangling = new.agg(F.sum(F.abs(F.col("r") - F.col("old"))),
-                                  F.sum(F.when(F.col("has_out").isNull(), F.col("r")))).collect()[0]
+                                  F.sum(F.when(F.col("out").isNull(), F.col("r")))).collect()[0]
         dangling = dangling or 0.0
-        ranks.unpersist()
-        ranks = new.drop("old")
+        kept.unpersist()
+        kept, ranks = new, new.drop("old")
         if delta is None or delta < tol:
-            return ranks.select("node", "r")
+            found = ranks.select("node", "r").checkpoint()
+            kept.unpersist()
+            links.unpersist()
+            return found
     raise RuntimeError(f"ranks still change by {delta} after {max_rounds} rounds")
