@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators import graph
+from strata.plans import similarity
 
 
 def counted(df: DataFrame, column: str):
@@ -16,7 +17,7 @@ def counted(df: DataFrame, column: str):
         seen.add(1)
         return value
 
-    return df.withColumn(column, F.udf(same, df.schema[column].dataType)(column)), seen
+    return df.withColumn(column, F.udf(same, df.schema[column].dataType).asNondeterministic()(column)), seen
 
 
 def test_rank_reads_edges_once(spark):
@@ -25,3 +26,16 @@ def test_rank_reads_edges_once(spark):
     ranks = graph.pagerank(edges)
     assert abs(ranks.agg(F.sum("r")).first()[0] - 1) < 1e-9
     assert seen.value == 30
+
+
+def entries(spark):
+    """Four playlists of the same twelve songs."""
+    rows = [(p, i, f"trk:{i:02}", f"art:{i % 3}") for p in range(4) for i in range(12)]
+    return counted(spark.createDataFrame(rows, "playlist_id long, position long, track_uri string, artist_uri string"), "track_uri")
+
+
+def test_transitions_read_entries_once(spark):
+    rows, seen = entries(spark)
+    found = similarity.transitions(rows).collect()
+    assert len(found) == 11 and {(r.transitions, r.playlists) for r in found} == {(4, 4)}
+    assert seen.value == 48
