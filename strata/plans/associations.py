@@ -89,7 +89,7 @@ def most_similar_artists(sets: DataFrame, min_common: int = 5, n: int = 10) -> D
 
 def related_artists(spark: SparkSession, base_dir: str) -> DataFrame:
     feed = feeds.entry_feed(spark, base_dir).unionByName(feeds.taste_feed(spark, base_dir))
-    entries = maintain.fold_entries(maintain.entries_per_batch(feed))
+    entries = maintain.folded_entries(feed)
     return most_similar_artists(entries.where("playlist_id IS NOT NULL AND artist_uri IS NOT NULL").select("playlist_id", "artist_uri").distinct())
 
 

@@ -264,7 +264,7 @@ def artist_name_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def album_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     ef = feeds.entry_feed(spark, base_dir)
-    entries = maintain.fold_entries(maintain.entries_per_batch(ef))
+    entries = maintain.folded_entries(ef)
     songs = maintain.merged_song_info(ef).select("track_uri", F.col("album_uri").alias("song_album_uri"))
     return (entries.where(F.col("track_uri").isNotNull() & F.col("album_uri").isNotNull())
                    .join(songs, "track_uri")
@@ -291,7 +291,7 @@ def track_attribute_drift(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def position_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
-    entries = maintain.fold_entries(maintain.entries_per_batch(feeds.entry_feed(spark, base_dir)))
+    entries = maintain.folded_entries(feeds.entry_feed(spark, base_dir))
     p = F.col("position")
     stats = (entries.where(F.col("playlist_id").isNotNull() & p.isNotNull())
              .groupBy("playlist_id")

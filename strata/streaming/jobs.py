@@ -53,7 +53,7 @@ def upsert_playlist_batch(lake: Lake, rows: DataFrame) -> None:
 
 
 def upsert_entry_batch(lake: Lake, rows: DataFrame) -> None:
-    incoming = maintain.fold_entries(maintain.entries_per_batch(rows))
+    incoming = maintain.folded_entries(rows)
     _upsert(lake, "playlist_tracks", incoming.select(*S.PLAYLIST_TRACKS.fieldNames()), ["playlist_id", "position"], "playlist_id")
 
 

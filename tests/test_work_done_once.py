@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from strata import schemas as S
 from strata.operators import graph
-from strata.plans import similarity
+from strata.plans import maintain, similarity
 
 
 def counted(df: DataFrame, column: str):
@@ -39,3 +43,23 @@ def test_transitions_read_entries_once(spark):
     found = similarity.transitions(rows).collect()
     assert len(found) == 11 and {(r.transitions, r.playlists) for r in found} == {(4, 4)}
     assert seen.value == 48
+
+
+def feed(spark, keys, nullable: bool):
+    """Entries of three deliveries with each of the keys, some delivered twice with another album."""
+    rows = [(b, p, i, f"trk:{b}{i}" if b < 3 else None, "t", f"alb:{copy}", "a", "art:1", "n", "1000")
+            for b in (1, 2, 3) for p, i in keys for copy in range(1 + (i == 1))]
+    types = [T.StructField(f.name, f.dataType, nullable or f.name not in ("pid", "pos")) for f in S.ENTRY_FEED]
+    return spark.createDataFrame(rows, T.StructType(types))
+
+
+def test_folding_moves_entries_once(spark):
+    rows = feed(spark, [(p, i) for p in range(3) for i in range(3)], nullable=False)
+    plan = maintain.folded_entries(rows)._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"Exchange hashpartitioning\(pid#\d+L, pos#\d+L, ", plan) and plan.count("Exchange ") == 1
+
+
+def test_folding_keeps_rows_without_a_whole_key(spark):
+    rows = feed(spark, [(1, 0), (1, 1), (1, None), (None, 1), (None, None)], nullable=True)
+    got = {(r.playlist_id, r.position): (r.track_uri, r.album_uri, r.duration) for r in maintain.folded_entries(rows).collect()}
+    assert got == {(p, i): (f"trk:2{i}", "alb:0", 1000) for p, i in [(1, 0), (1, 1), (1, None), (None, 1), (None, None)]}
