@@ -46,7 +46,9 @@ def same_song_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def typical_songs(titles: DataFrame, sets: DataFrame, min_playlists: int = 5, min_together: int = 3, n: int = 10) -> DataFrame:
     """For each word in the titles of at least ``min_playlists`` playlists, the ``n`` songs that are most over-represented in
-    them. ``titles``: (playlist_id, playlist_name); ``sets``: (playlist_id, track_uri), each pair once."""
+    them. ``titles``: (playlist_id, playlist_name); ``sets``: (playlist_id, track_uri), each pair once. Both are kept
+    (memory, then disk), as several steps read them."""
+    titles, sets = titles.persist(), sets.persist()
     named = titles.where("playlist_id IS NOT NULL AND playlist_name IS NOT NULL").join(sets.select("playlist_id").distinct(), "playlist_id", "left_semi")
     everyone = named.count()
     words = named.select("playlist_id", F.explode(F.array_distinct(F.split(

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from strata import schemas as S
 from strata.operators import graph
-from strata.plans import maintain, similarity
+from strata.plans import associations, maintain, similarity
 
 
 def counted(df: DataFrame, column: str):
@@ -45,6 +45,14 @@ def test_transitions_read_entries_once(spark):
     assert seen.value == 48
 
 
+def test_title_words_read_songs_once(spark):
+    rows, seen = entries(spark)
+    titles = spark.createDataFrame([(p, "gym") for p in range(4)], "playlist_id long, playlist_name string")
+    found = associations.typical_songs(titles, rows.select("playlist_id", "track_uri"), min_playlists=4).collect()
+    assert [(r.word, r.rank, r.track_uri, r.word_playlists) for r in found] == [("gym", i + 1, f"trk:{i:02}", 4) for i in range(10)]
+    assert seen.value == 48
+
+
 def feed(spark, keys, nullable: bool):
     """Entries of three deliveries with each of the keys, some delivered twice with another album."""
     rows = [(b, p, i, f"trk:{b}{i}" if b < 3 else None, "t", f"alb:{copy}", "a", "art:1", "n", "1000")
