@@ -71,3 +71,8 @@ def test_folding_keeps_rows_without_a_whole_key(spark):
     rows = feed(spark, [(1, 0), (1, 1), (1, None), (None, 1), (None, None)], nullable=True)
     got = {(r.playlist_id, r.position): (r.track_uri, r.album_uri, r.duration) for r in maintain.folded_entries(rows).collect()}
     assert got == {(p, i): (f"trk:2{i}", "alb:0", 1000) for p, i in [(1, 0), (1, 1), (1, None), (None, 1), (None, None)]}
+
+
+def test_distinct_entries_are_not_counted_before_they_move(spark, sf_small):
+    plan = maintain.distinct_entry_rows(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Exchange hashpartitioning\(pid#\d+L, pos#\d+L, \d+\)[^\n]*\n[^\n]*Filter ", plan)
