@@ -7,6 +7,8 @@ every count is per delivery with zero counts kept.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -53,10 +55,13 @@ def _conflicting(distinct_rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def entry_rule_counts(entries: DataFrame, playlists: DataFrame, batches: DataFrame) -> DataFrame:
-    """Rule counts per delivery. Identical rows are counted map-side before
-    any exchange, so the window over (batch, pid, pos) and the join with
-    known playlist ids move distinct rows only, each on its own key."""
-    rows = _conflicting(_distinct_rows(entries), ["batch", "pid", "pos"])
+    """Rule counts per delivery. Entries are dealt out by playlist and position first, which suits both the counting
+    of identical rows and the window over (batch, pid, pos), so they move once. Rows without a whole key, which
+    may be many copies of few, are counted where they are read."""
+    whole = F.col("pid").isNotNull() & F.col("pos").isNotNull()
+    rows = functools.reduce(DataFrame.unionByName, [
+        _conflicting(_distinct_rows(part), ["batch", "pid", "pos"])
+        for part in (entries.where(whole).repartition("pid", "pos"), entries.where(~whole))])
     known = playlists.where(F.col("pid").isNotNull()).select("pid").distinct() \
         .withColumn("_known", F.lit(True))
     rows = rows.join(known, "pid", "left")

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from strata import schemas as S
 from strata.operators import graph
-from strata.plans import associations, maintain, similarity
+from strata.plans import associations, maintain, quality, similarity
 
 
 def counted(df: DataFrame, column: str):
@@ -76,3 +76,13 @@ def test_folding_keeps_rows_without_a_whole_key(spark):
 def test_distinct_entries_are_not_counted_before_they_move(spark, sf_small):
     plan = maintain.distinct_entry_rows(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"Exchange hashpartitioning\(pid#\d+L, pos#\d+L, \d+\)[^\n]*\n[^\n]*Filter ", plan)
+
+
+def test_validation_moves_entries_once(spark):
+    rows = feed(spark, [(p, i) for p in range(3) for i in range(3)], nullable=False)
+    playlists, calendar = spark.createDataFrame([(0,), (1,)], "pid long"), spark.createDataFrame([(b,) for b in (1, 2, 3)], "batch int")
+    found = quality.entry_rule_counts(rows, playlists, calendar)
+    exchanges = re.findall(r"hashpartitioning\(([^()]*)\)", found._jdf.queryExecution().executedPlan().toString())
+    assert len([keys for keys in exchanges if "pos#" in keys]) == 1
+    counts = {(r.batch, r.rule): r.rows for r in found.collect()}
+    assert [counts[1, rule] for rule in ("null_key", "key_conflict", "orphan", "exact_repeat")] == [0, 6, 4, 0]
