@@ -86,3 +86,10 @@ def test_validation_moves_entries_once(spark):
     assert len([keys for keys in exchanges if "pos#" in keys]) == 1
     counts = {(r.batch, r.rule): r.rows for r in found.collect()}
     assert [counts[1, rule] for rule in ("null_key", "key_conflict", "orphan", "exact_repeat")] == [0, 6, 4, 0]
+
+
+def test_similar_playlists_read_entries_once(spark):
+    rows, seen = entries(spark)
+    found = similarity.similar_sets_exact(rows).collect()
+    assert {(r.playlist_a, r.playlist_b, r.shared, r.similarity) for r in found} == {(a, b, 12, 1.0) for a in range(4) for b in range(a + 1, 4)}
+    assert seen.value == 48
