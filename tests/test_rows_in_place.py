@@ -60,3 +60,19 @@ def test_entries_of_their_own_are_not_moved(spark):
     entries = _entries(spark, 5, 1, range(30)).where("pid IS NOT NULL AND pos IS NOT NULL").dropDuplicates(["pid", "pos"])
     shared, _ = repeats.split(entries, repeats.repeated_keys([entries.select("pid", "pos")]), "pid", "pos")
     assert shared.isEmpty()
+
+
+def test_erasing_leaves_the_other_rows_in_place(spark, tmp_path, monkeypatch):
+    lake = Lake(spark, str(tmp_path))
+    rows = silver.build_playlist_tracks(_entries(spark, 6, 1, range(9)))
+    lake.publish("silver", "playlist_tracks", Part(rows, "playlist_id"))
+    written, write = [], Lake._write
+
+    def noted(self, kept, parts, path, in_place=False):
+        written.append(in_place)
+        write(self, kept, parts, path, in_place)
+
+    monkeypatch.setattr(Lake, "_write", noted)
+    lake.erase("silver", "playlist_tracks", "playlist_id", spark.range(3).toDF("playlist_id"))
+    assert written == [True]
+    assert _bag(lake.read("silver", "playlist_tracks")) == _bag(rows.where("playlist_id IS NULL OR playlist_id >= 3"))
