@@ -16,13 +16,15 @@ the job is triggered, as with ``availableNow`` runs.
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strata import schemas as S
 from strata.operators import merge
-from strata.plans import gold, maintain
+from strata.plans import gold, maintain, silver
 from strata.sources.lake import Lake, Part
 
 
@@ -53,8 +55,14 @@ def upsert_playlist_batch(lake: Lake, rows: DataFrame) -> None:
 
 
 def upsert_entry_batch(lake: Lake, rows: DataFrame) -> None:
-    incoming = maintain.folded_entries(rows)
-    _upsert(lake, "playlist_tracks", incoming.select(*S.PLAYLIST_TRACKS.fieldNames()), ["playlist_id", "position"], "playlist_id")
+    """Fold one micro-batch of entries into the stored silver fact table. Only rows that share their key are moved."""
+    if lake.exists("silver", "playlist_tracks"):
+        part = lake.change("silver", "playlist_tracks", lake.latest("silver", "playlist_tracks"), "playlist_id",
+                           rows.select(F.col("pid").alias("playlist_id")),
+                           lambda current, within: silver.merge_playlist_tracks(current, rows, reduce=maintain.folded_entries))
+    else:
+        part = Part(silver.build_playlist_tracks_in_place(rows, reduce=maintain.folded_entries), "playlist_id")
+    lake.publish("silver", "playlist_tracks", dataclasses.replace(part, in_place=True))
 
 
 def refresh_gold_summary(lake: Lake, touched: DataFrame) -> None:

@@ -4,8 +4,9 @@ import random
 
 from strata import schemas as S
 from strata.operators import merge, repeats
-from strata.plans import silver
+from strata.plans import maintain, silver
 from strata.sources.lake import Lake, Part
+from strata.streaming import jobs
 
 
 def _entries(spark, seed: int, batch: int, playlists: range):
@@ -76,3 +77,20 @@ def test_erasing_leaves_the_other_rows_in_place(spark, tmp_path, monkeypatch):
     lake.erase("silver", "playlist_tracks", "playlist_id", spark.range(3).toDF("playlist_id"))
     assert written == [True]
     assert _bag(lake.read("silver", "playlist_tracks")) == _bag(rows.where("playlist_id IS NULL OR playlist_id >= 3"))
+
+
+def test_streamed_entries_are_merged_in_place(spark, tmp_path, monkeypatch):
+    """Two deliveries in one micro-batch, then a third; each is written by the tasks that hold the rows."""
+    first = _entries(spark, 7, 1, range(9)).unionByName(_entries(spark, 8, 2, range(5, 12)))
+    later = _entries(spark, 9, 3, range(7, 15))
+    lake, written, write = Lake(spark, str(tmp_path)), [], Lake._write
+
+    def noted(self, rows, parts, path, in_place=False):
+        written.append(in_place)
+        write(self, rows, parts, path, in_place)
+
+    monkeypatch.setattr(Lake, "_write", noted)
+    jobs.upsert_entry_batch(lake, first)
+    jobs.upsert_entry_batch(lake, later)
+    assert written == [True, True]
+    assert _bag(lake.read("silver", "playlist_tracks")) == _bag(maintain.folded_entries(first.unionByName(later)))
