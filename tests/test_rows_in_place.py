@@ -24,6 +24,11 @@ def _bag(df):
     return sorted(map(repr, df.collect()))
 
 
+def _in_place(rows) -> bool:
+    """Whether ``rows`` aren't dealt out to buckets before they are written."""
+    return "RebalancePartitions" not in rows._jdf.queryExecution().analyzed().toString()
+
+
 def test_split_keeps_single_rows_apart(spark):
     keys = [(p, n) for p in range(200) for n in range(-20, 30)]
     again = [(p, 5) for p in range(0, 200, 20)] + [(1, -20), (None, 1), (1, None)]
@@ -69,9 +74,9 @@ def test_erasing_leaves_the_other_rows_in_place(spark, tmp_path, monkeypatch):
     lake.publish("silver", "playlist_tracks", Part(rows, "playlist_id"))
     written, write = [], Lake._write
 
-    def noted(self, kept, parts, path, in_place=False):
-        written.append(in_place)
-        write(self, kept, parts, path, in_place)
+    def noted(self, kept, parts, path):
+        written.append(_in_place(kept))
+        write(self, kept, parts, path)
 
     monkeypatch.setattr(Lake, "_write", noted)
     lake.erase("silver", "playlist_tracks", "playlist_id", spark.range(3).toDF("playlist_id"))
@@ -85,9 +90,9 @@ def test_streamed_entries_are_merged_in_place(spark, tmp_path, monkeypatch):
     later = _entries(spark, 9, 3, range(7, 15))
     lake, written, write = Lake(spark, str(tmp_path)), [], Lake._write
 
-    def noted(self, rows, parts, path, in_place=False):
-        written.append(in_place)
-        write(self, rows, parts, path, in_place)
+    def noted(self, rows, parts, path):
+        written.append(_in_place(rows))
+        write(self, rows, parts, path)
 
     monkeypatch.setattr(Lake, "_write", noted)
     jobs.upsert_entry_batch(lake, first)
